@@ -28,10 +28,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters that can occur in decimal text.
+DECIMAL_CHARS = "0123456789.eE+-"
+
+
 def parse_decimal(c: Column | str) -> Column:
-    """Decimal text to double; NULL for empty, NaN, thousands separators or any other text."""
+    """Decimal text to double; NULL for empty, NaN, thousands separators or any other text.
+
+    Text made only of digits, sign, point and exponent characters is exactly
+    decimal text whenever the cast accepts it, so a character filter stands in
+    for the regular expression ``DECIMAL_TEXT`` at a fraction of its cost; it
+    also rules out the ``NaN``, ``Infinity`` and ``1.5d`` forms the cast would take.
+    """
     text = F.trim(_col(c))
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    only_decimal_chars = F.translate(text, DECIMAL_CHARS, "") == F.lit("")
+    return F.when(only_decimal_chars, text.try_cast("double"))
 
 
 def parse_bar_time(c: Column | str) -> Column:
@@ -41,19 +52,21 @@ def parse_bar_time(c: Column | str) -> Column:
     depends on the session time zone.  Impossible calendar dates give NULL.
     """
     text = _col(c)
-    wall_clock = F.concat_ws(
-        " ", F.regexp_extract(text, BAR_TIME, 1), F.regexp_extract(text, BAR_TIME, 2)
-    )
-    return F.when(text.rlike(BAR_TIME), wall_clock.try_cast("timestamp_ntz"))
+    # The cast to timestamp_ntz keeps the wall clock and ignores an offset; the
+    # shape test rejects the looser forms the cast would also accept.
+    return F.when(text.rlike(BAR_TIME), text.try_cast("timestamp_ntz"))
 
 
-def symbol_from_file_name(c: Column | str) -> Column:
-    """The symbol carried by a bar file name, NULL for files that are not bar files."""
+def is_bar_file(c: Column | str) -> Column:
+    """True for ``NAME_minute.csv`` with a non-empty NAME (the pattern ``BAR_FILE``).
+
+    The suffix test is pushed into the Parquet scan as a string filter.
+    """
     name = _col(c)
-    return F.when(name.rlike(BAR_FILE), F.regexp_extract(name, BAR_FILE, 1))
+    return name.endswith(BAR_FILE_SUFFIX) & (F.length(name) > len(BAR_FILE_SUFFIX))
 
 
-def is_bar_file(c: Column | str) -> Column:
-    """True for ``NAME_minute.csv``.  The suffix test lets the scan skip row groups."""
+def symbol_from_file_name(c: Column | str) -> Column:
+    """The symbol carried by a bar file name, NULL for files that are not bar files."""
     name = _col(c)
-    return name.endswith(BAR_FILE_SUFFIX) & name.rlike(BAR_FILE)
+    return F.when(is_bar_file(name), name.substr(F.lit(1), F.length(name) - len(BAR_FILE_SUFFIX)))
