@@ -191,3 +191,7 @@ FROM (SELECT symbol, date,
       FROM ({DAILY_SUMMARY_SQL}))"""
     for p in (7, 14, 21)
 )
+
+INDICATORS_DATE_RANGE_SQL = f"""
+SELECT * FROM ({ALL_INDICATORS_SQL}) WHERE date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'
+"""

@@ -11,8 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.operators import approx as ap
+from candlewick.operators import constituents as cons
 from candlewick.operators import daily as d
+from candlewick.operators import files as fl
 from candlewick.operators import indicators as ind
+from candlewick.operators import instruments as ins
+from candlewick.operators import quality as q
+from candlewick.operators import screens as sc
+from candlewick.operators import sectors as sec
 from candlewick.sources import tables as t
 from candlewick.sources.bars import parse_minute_bars
 
@@ -25,6 +32,18 @@ def daily_rows(spark: SparkSession, tables: str) -> DataFrame:
     return d.daily_summary(parsed_bars(spark, tables))
 
 
+def raw_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return t.read_table(spark, tables, t.MINUTE_BARS)
+
+
+def registry(spark: SparkSession, tables: str) -> DataFrame:
+    return t.read_table(spark, tables, t.STOCK_REGISTRY)
+
+
+def lists(spark: SparkSession, tables: str) -> DataFrame:
+    return t.read_table(spark, tables, t.CONSTITUENT_LISTS)
+
+
 # -- ingestion --------------------------------------------------------------
 
 def minute_bar_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,3 +127,153 @@ def signed_volume(spark: SparkSession, tables: str) -> DataFrame:
 def all_indicators(spark: SparkSession, tables: str) -> DataFrame:
     """Daily summary and all five indicators for every symbol in one plan."""
     return ind.all_indicators(daily_rows(spark, tables))
+
+
+
+# -- instruments ------------------------------------------------------------
+
+def instrument_list_load(spark: SparkSession, tables: str, list_date=None) -> DataFrame:
+    """One constituent snapshot (the latest by default) as typed rows in file order."""
+    return ins.constituent_snapshot(lists(spark, tables), list_date)
+
+
+def instrument_merge(spark: SparkSession, tables: str) -> DataFrame:
+    """The registry after replaying every constituent list in order."""
+    return ins.merge_instruments(registry(spark, tables), lists(spark, tables))
+
+
+def instrument_conflict_report(spark: SparkSession, tables: str) -> DataFrame:
+    return ins.instrument_conflicts(registry(spark, tables), lists(spark, tables))
+
+
+def listed_bars(spark: SparkSession, tables: str) -> DataFrame:
+    return ins.listed_bars(parsed_bars(spark, tables), registry(spark, tables))
+
+
+def symbol_subset(spark: SparkSession, tables: str, symbols=None, n: int = 1) -> DataFrame:
+    return ins.select_symbols(parsed_bars(spark, tables), symbols, n)
+
+
+def unlisted_symbol_report(spark: SparkSession, tables: str) -> DataFrame:
+    return ins.unlisted_symbol_report(parsed_bars(spark, tables), registry(spark, tables))
+
+
+def daily_summary_enriched(spark: SparkSession, tables: str) -> DataFrame:
+    return ins.enrich_daily(daily_rows(spark, tables), registry(spark, tables))
+
+
+# -- constituent history ----------------------------------------------------
+
+def constituent_changes(spark: SparkSession, tables: str) -> DataFrame:
+    return cons.constituent_changes(lists(spark, tables))
+
+
+def instrument_attribute_history(spark: SparkSession, tables: str) -> DataFrame:
+    return cons.instrument_attribute_history(lists(spark, tables))
+
+
+def symbol_rename_map(spark: SparkSession, tables: str) -> DataFrame:
+    return cons.symbol_rename_map(lists(spark, tables))
+
+
+# -- bar files --------------------------------------------------------------
+
+def bar_file_discovery(spark: SparkSession, tables: str) -> DataFrame:
+    return fl.bar_file_discovery(t.read_table(spark, tables, t.BAR_FILES))
+
+
+def bar_header_validation(spark: SparkSession, tables: str) -> DataFrame:
+    return fl.bar_header_validation(t.read_table(spark, tables, t.BAR_FILES))
+
+
+# -- data quality -----------------------------------------------------------
+
+def bar_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    return q.bar_quarantine(raw_lines(spark, tables))
+
+
+def duplicate_bar_report(spark: SparkSession, tables: str) -> DataFrame:
+    return q.duplicate_bar_report(parsed_bars(spark, tables))
+
+
+def bar_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    return q.latest_versions(parsed_bars(spark, tables))
+
+
+def out_of_session_bars(spark: SparkSession, tables: str) -> DataFrame:
+    return q.out_of_session_bars(parsed_bars(spark, tables))
+
+
+def ohlc_consistency_check(spark: SparkSession, tables: str) -> DataFrame:
+    return q.ohlc_consistency_check(parsed_bars(spark, tables))
+
+
+def bar_quality_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return q.bar_quality_summary(parsed_bars(spark, tables))
+
+
+def symbol_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    return q.symbol_coverage(parsed_bars(spark, tables))
+
+
+def trading_calendar_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    return q.trading_calendar_gaps(parsed_bars(spark, tables))
+
+
+# -- screens ----------------------------------------------------------------
+
+def market_breadth(spark: SparkSession, tables: str) -> DataFrame:
+    return sc.market_breadth(daily_rows(spark, tables))
+
+
+def top_movers_daily(spark: SparkSession, tables: str, k: int = sc.TOP_K) -> DataFrame:
+    return sc.top_movers(daily_rows(spark, tables), k)
+
+
+def volume_leaders_daily(spark: SparkSession, tables: str, k: int = sc.TOP_K) -> DataFrame:
+    return sc.volume_leaders(daily_rows(spark, tables), k)
+
+
+def rsi_extremes(spark: SparkSession, tables: str) -> DataFrame:
+    return sc.rsi_extremes(ind.rsi(daily_rows(spark, tables)))
+
+
+def bollinger_breakouts(spark: SparkSession, tables: str) -> DataFrame:
+    return sc.bollinger_breakouts(ind.all_indicators(daily_rows(spark, tables)))
+
+
+def price_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    return sc.price_gaps(daily_rows(spark, tables))
+
+
+def latest_indicator_snapshot(spark: SparkSession, tables: str) -> DataFrame:
+    return sc.latest_snapshot(ind.all_indicators(daily_rows(spark, tables)))
+
+
+def indicators_date_range(spark: SparkSession, tables: str, start="2023-01-01", end="2023-12-31") -> DataFrame:
+    """All indicators for dates in [start, end], computed over each symbol's full history."""
+    return ind.in_date_range(ind.all_indicators(daily_rows(spark, tables)), start, end)
+
+
+# -- sectors ----------------------------------------------------------------
+
+def sector_daily_change(spark: SparkSession, tables: str) -> DataFrame:
+    return sec.sector_daily_change(daily_rows(spark, tables), registry(spark, tables))
+
+
+def sector_moving_average(spark: SparkSession, tables: str) -> DataFrame:
+    return sec.sector_moving_average(daily_rows(spark, tables), registry(spark, tables))
+
+
+# -- approximate aggregates ---------------------------------------------------
+
+def approx_active_symbols_daily(spark: SparkSession, tables: str) -> DataFrame:
+    return ap.active_symbols_daily(parsed_bars(spark, tables))
+
+
+def approx_return_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    return ap.return_quantiles(daily_rows(spark, tables))
+
+
+def approx_volume_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    return ap.volume_quantiles(daily_rows(spark, tables))

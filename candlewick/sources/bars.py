@@ -128,20 +128,26 @@ def read_bar_csvs(spark: SparkSession, files: DataFrame) -> DataFrame:
 
 # DuckDB SQL for the same parsing, used as an independent statement of what the
 # parser returns.  It expects the raw lines as a view named minute_bars.
-PARSED_BARS_SQL = f"""
-SELECT symbol, datetime, CAST(datetime AS DATE) AS date, open, high, low, close, volume, received_at
-FROM (
-  SELECT regexp_extract(file_name, '{BAR_FILE}', 1) AS symbol,
+# PARSED_LINES_SQL keeps every raw column and adds the parsed values as p_*.
+PARSED_LINES_SQL = f"""
+SELECT *, CAST(p_datetime AS DATE) AS p_date FROM (
+  SELECT *,
+         regexp_extract(file_name, '{BAR_FILE}', 1) AS p_symbol,
          CASE WHEN regexp_matches(date, '{BAR_TIME}')
               THEN try_cast(regexp_extract(date, '{BAR_TIME}', 1) || ' ' ||
-                            regexp_extract(date, '{BAR_TIME}', 2) AS TIMESTAMP) END AS datetime,
-         CASE WHEN regexp_matches(trim(open), '{DECIMAL_TEXT}') THEN try_cast(trim(open) AS DOUBLE) END AS open,
-         CASE WHEN regexp_matches(trim(high), '{DECIMAL_TEXT}') THEN try_cast(trim(high) AS DOUBLE) END AS high,
-         CASE WHEN regexp_matches(trim(low), '{DECIMAL_TEXT}') THEN try_cast(trim(low) AS DOUBLE) END AS low,
-         CASE WHEN regexp_matches(trim(close), '{DECIMAL_TEXT}') THEN try_cast(trim(close) AS DOUBLE) END AS close,
-         CASE WHEN regexp_matches(trim(volume), '{DECIMAL_TEXT}') THEN try_cast(trim(volume) AS DOUBLE) END AS volume,
-         received_at
+                            regexp_extract(date, '{BAR_TIME}', 2) AS TIMESTAMP) END AS p_datetime,
+         CASE WHEN regexp_matches(trim(open), '{DECIMAL_TEXT}') THEN try_cast(trim(open) AS DOUBLE) END AS p_open,
+         CASE WHEN regexp_matches(trim(high), '{DECIMAL_TEXT}') THEN try_cast(trim(high) AS DOUBLE) END AS p_high,
+         CASE WHEN regexp_matches(trim(low), '{DECIMAL_TEXT}') THEN try_cast(trim(low) AS DOUBLE) END AS p_low,
+         CASE WHEN regexp_matches(trim(close), '{DECIMAL_TEXT}') THEN try_cast(trim(close) AS DOUBLE) END AS p_close,
+         CASE WHEN regexp_matches(trim(volume), '{DECIMAL_TEXT}') THEN try_cast(trim(volume) AS DOUBLE) END AS p_volume
   FROM minute_bars
   WHERE suffix(file_name, '{BAR_FILE_SUFFIX}') AND regexp_matches(file_name, '{BAR_FILE}')
 )
 """
+
+PARSED_BARS_SQL = f"""
+SELECT p_symbol AS symbol, p_datetime AS datetime, p_date AS date, p_open AS open, p_high AS high,
+       p_low AS low, p_close AS close, p_volume AS volume, received_at
+FROM ({PARSED_LINES_SQL})
+"""
