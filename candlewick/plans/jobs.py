@@ -20,6 +20,8 @@ from candlewick.operators import instruments as ins
 from candlewick.operators import quality as q
 from candlewick.operators import screens as sc
 from candlewick.operators import sectors as sec
+from candlewick.plans import run as runs
+from candlewick.session import checkpoint_root, scratch_path
 from candlewick.sources import tables as t
 from candlewick.sources.bars import parse_minute_bars
 
@@ -277,3 +279,49 @@ def approx_return_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_volume_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return ap.volume_quantiles(daily_rows(spark, tables))
+
+
+# -- end-to-end runs and sinks ------------------------------------------------
+
+def analytics_run(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """The whole run into a result store (a new folder below the checkpoint root by default)."""
+    return runs.analytics_run(spark, tables, target or scratch_path(spark, "analytics_run"))
+
+
+def row_audit(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Row counts of every stage of one run."""
+    return runs.run_row_audit(spark, tables, target or scratch_path(spark, "row_audit"))
+
+
+def analytics_rerun_after_stop(spark: SparkSession, tables: str, stop_after: int = 3, target: str | None = None) -> DataFrame:
+    """Stop a run after ``stop_after`` table writes and start it again on the same input.
+
+    Returns the result tables as stored after the second run.
+    """
+    target = target or scratch_path(spark, "analytics_rerun")
+    runs.rerun_after_stop(spark, tables, target, stop_after)
+    return runs.stored_results(spark, target)
+
+
+def publish_refresh(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Publish the six result tables of all symbols and report the rows each holds."""
+    target = target or scratch_path(spark, "publish")
+    runs.publish(ind.all_indicators(daily_rows(spark, tables)), target)
+    return runs.stored_row_counts(spark, target)
+
+
+def jdbc_result_write(spark: SparkSession, tables: str, url: str | None = None, table: str = "daily_summary",
+                      properties: dict | None = None) -> DataFrame:
+    """Write the daily summary of all symbols to a database table and read it back.
+
+    Without a ``url`` a local session uses an embedded in-memory Derby
+    database inside the Spark JVM; a cluster must name a shared database.
+    """
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("a JDBC url is required outside local mode")
+        name = scratch_path(spark, "derby").rsplit("/", 1)[-1]
+        url = f"jdbc:derby:memory:{name};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", **(properties or {})}
+    runs.write_jdbc(daily_rows(spark, tables), url, table, properties)
+    return runs.read_jdbc(spark, url, table, properties)
