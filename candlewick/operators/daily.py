@@ -32,15 +32,18 @@ def first_last_keys(bars: DataFrame) -> tuple[Column, Column]:
 
     The open is the bar with the earliest datetime and the close the bar with
     the latest.  Among bars sharing that datetime the most recently received
-    line wins, since a later line for the same minute is a revision; without
-    ``received_at`` any tied bar may be picked.
+    line wins, since a later line for the same minute is a revision.  Bars
+    that still tie prefer a non-null price, then the smaller open or the
+    larger close, so the pick never depends on the order rows arrive in.
     """
-    if "received_at" not in bars.columns:
-        return F.col("datetime"), F.col("datetime")
-    received_us = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("received_at"))
+    o, c = F.col("open"), F.col("close")
+    if "received_at" in bars.columns:
+        received_us = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("received_at"))
+    else:
+        received_us = F.lit(0).cast("bigint")
     return (
-        F.struct(F.col("datetime").alias("t"), (-received_us).alias("r")),
-        F.struct(F.col("datetime").alias("t"), F.col("received_at").alias("r")),
+        F.struct(F.col("datetime").alias("t"), (-received_us).alias("r"), o.isNull().alias("n"), o.alias("v")),
+        F.struct(F.col("datetime").alias("t"), received_us.alias("r"), c.isNotNull().alias("n"), c.alias("v")),
     )
 
 
@@ -119,8 +122,8 @@ DAILY_SUMMARY_SQL = f"""
 WITH bars AS ({PARSED_BARS_SQL}),
 d AS (
   SELECT symbol, date,
-         arg_min_null(open, (datetime, -epoch_us(received_at))) AS open, max(high) AS high, min(low) AS low,
-         arg_max_null(close, (datetime, received_at)) AS close, sum(volume) AS volume
+         arg_min_null(open, (datetime, -epoch_us(received_at), open IS NULL, open)) AS open, max(high) AS high, min(low) AS low,
+         arg_max_null(close, (datetime, epoch_us(received_at), close IS NOT NULL, close)) AS close, sum(volume) AS volume
   FROM bars WHERE datetime IS NOT NULL GROUP BY symbol, date
 )
 SELECT symbol, date, open, high, low, close, volume,
@@ -136,8 +139,8 @@ def _period_sql(unit: str) -> str:
 WITH bars AS ({PARSED_BARS_SQL}),
 d AS (
   SELECT symbol, CAST(date_trunc('{unit}', date) AS DATE) AS period_start,
-         arg_min_null(open, (datetime, -epoch_us(received_at))) AS open, max(high) AS high, min(low) AS low,
-         arg_max_null(close, (datetime, received_at)) AS close, sum(volume) AS volume
+         arg_min_null(open, (datetime, -epoch_us(received_at), open IS NULL, open)) AS open, max(high) AS high, min(low) AS low,
+         arg_max_null(close, (datetime, epoch_us(received_at), close IS NOT NULL, close)) AS close, sum(volume) AS volume
   FROM bars WHERE datetime IS NOT NULL GROUP BY 1, 2
 )
 SELECT symbol, period_start, open, high, low, close, volume,
@@ -154,7 +157,7 @@ MONTHLY_SUMMARY_SQL = _period_sql("month")
 INTRADAY_15M_SQL = f"""
 WITH bars AS ({PARSED_BARS_SQL})
 SELECT symbol, time_bucket(INTERVAL 15 MINUTE, datetime) AS bucket_start,
-       arg_min_null(open, (datetime, -epoch_us(received_at))) AS open, max(high) AS high, min(low) AS low,
-       arg_max_null(close, (datetime, received_at)) AS close, sum(volume) AS volume, count(*) AS bars
+       arg_min_null(open, (datetime, -epoch_us(received_at), open IS NULL, open)) AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, (datetime, epoch_us(received_at), close IS NOT NULL, close)) AS close, sum(volume) AS volume, count(*) AS bars
 FROM bars WHERE datetime IS NOT NULL GROUP BY 1, 2
 """

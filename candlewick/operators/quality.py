@@ -73,16 +73,26 @@ def duplicate_bar_report(bars: DataFrame) -> DataFrame:
     )
 
 
+def version_order() -> F.Column:
+    """Which of two lines for the same symbol and minute is the later version.
+
+    The later ``received_at`` wins; lines received at the same instant are
+    ordered by their values (a non-null value above a NULL), so the choice is
+    the same on every run.
+    """
+    return F.struct(F.col("received_at"), *[F.col(c) for c in ("open", "high", "low", "close", "volume")])
+
+
 def latest_versions(bars: DataFrame) -> DataFrame:
     """One bar per symbol and minute key: the line received last.
 
     ``max_by`` over the key is a partial aggregate, so repeats collapse before
-    the shuffle; ties on ``received_at`` may keep any of the tied lines.
+    the shuffle.
     """
     return (
         bars.where(F.col("datetime").isNotNull())
         .groupBy("symbol", "datetime")
-        .agg(F.max_by(F.struct(*BAR_COLUMNS), "received_at").alias("b"))
+        .agg(F.max_by(F.struct(*BAR_COLUMNS), version_order()).alias("b"))
         .select("b.*")
     )
 
@@ -229,5 +239,6 @@ WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.symbol = s.symbol AND b.date = c.date)
 
 BAR_DEDUP_SQL = f"""
 SELECT * FROM ({PARSED_BARS_SQL}) WHERE datetime IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY symbol, datetime ORDER BY received_at DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY symbol, datetime ORDER BY received_at DESC, open DESC NULLS LAST,
+  high DESC NULLS LAST, low DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST) = 1
 """
