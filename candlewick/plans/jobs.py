@@ -20,14 +20,16 @@ from candlewick.operators import instruments as ins
 from candlewick.operators import quality as q
 from candlewick.operators import screens as sc
 from candlewick.operators import sectors as sec
+from candlewick.plans import incremental as inc
 from candlewick.plans import run as runs
+from candlewick.sources import store
 from candlewick.session import checkpoint_root, scratch_path
 from candlewick.sources import tables as t
 from candlewick.sources.bars import parse_minute_bars
 
 
 def parsed_bars(spark: SparkSession, tables: str) -> DataFrame:
-    return parse_minute_bars(t.read_table(spark, tables, t.MINUTE_BARS))
+    return parse_minute_bars(t.read_lines(spark, tables))
 
 
 def daily_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,7 +37,7 @@ def daily_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def raw_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return t.read_table(spark, tables, t.MINUTE_BARS)
+    return t.read_lines(spark, tables)
 
 
 def registry(spark: SparkSession, tables: str) -> DataFrame:
@@ -325,3 +327,42 @@ def jdbc_result_write(spark: SparkSession, tables: str, url: str | None = None,
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", **(properties or {})}
     runs.write_jdbc(daily_rows(spark, tables), url, table, properties)
     return runs.read_jdbc(spark, url, table, properties)
+
+
+# -- incremental runs ---------------------------------------------------------
+
+def _cut(spark: SparkSession, tables: str, cut):
+    """The given cut, or a data-derived one: the time about 90% of the lines had arrived by."""
+    return cut if cut is not None else inc.approx_received_quantile(raw_lines(spark, tables), 0.9)
+
+
+def bar_store_build(spark: SparkSession, tables: str, cut=None, target: str | None = None) -> DataFrame:
+    """Build the typed bar store in two runs, up to ``cut`` and after it; returns its contents."""
+    target = target or scratch_path(spark, "bar_store")
+    cut = _cut(spark, tables, cut)
+    raw = raw_lines(spark, tables)
+    inc.extend_bar_store(spark, raw, target, until=cut)
+    inc.extend_bar_store(spark, raw, target)
+    return inc.read_bar_store(spark, target)
+
+
+def incremental_bar_refresh(spark: SparkSession, tables: str, cut=None, target: str | None = None) -> DataFrame:
+    """Run on lines received up to ``cut``, then refresh with the rest; returns the stored results."""
+    target = target or scratch_path(spark, "incremental")
+    cut = _cut(spark, tables, cut)
+    raw = raw_lines(spark, tables)
+    merged = ins.merge_instruments(registry(spark, tables), lists(spark, tables))
+    inc.initial_run(spark, raw, merged, target, until=cut)
+    inc.refresh(spark, raw, target)
+    return inc.stored_indicators(spark, target)
+
+
+def daily_summary_upsert(spark: SparkSession, tables: str, cut=None, target: str | None = None) -> DataFrame:
+    """Store the daily summary of lines up to ``cut``, merge in the recomputation over all lines."""
+    target = target or scratch_path(spark, "daily_upsert")
+    cut = _cut(spark, tables, cut)
+    raw = raw_lines(spark, tables)
+    early = d.daily_summary(parse_minute_bars(inc.received_between(raw, until=cut)))
+    store.replace_table(early, target, bucketed=True)
+    inc.upsert_daily_summary(spark, target, d.daily_summary(parse_minute_bars(raw)))
+    return store.read_table(spark, target).select(*d.DAILY_COLUMNS)

@@ -114,7 +114,7 @@ class AnalyticsRun:
         yield REGISTRY_TABLE
 
         bars_obs = Observation("bars")
-        bars = parse_minute_bars(t.read_table(spark, self.tables, t.MINUTE_BARS))
+        bars = parse_minute_bars(t.read_lines(spark, self.tables))
         listed = ins.listed_bars(bars, registry).observe(bars_obs, F.count(F.lit(1)).alias("rows"))
         # Materialised once: the six result tables are projections of it.
         wide = cut_lineage(ind.all_indicators(d.daily_summary(listed)))

@@ -41,7 +41,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def replace_table(df: DataFrame, path: str, bucketed: bool = False, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write ``df`` as the whole new content of the table at ``path``."""
-    writer_df = df.withColumn(BUCKET, bucket_of("symbol", buckets)) if bucketed else df
+    # Result tables hold daily rows (small next to the bars); one file per bucket.
+    writer_df = df.withColumn(BUCKET, bucket_of("symbol", buckets)).repartition(BUCKET) if bucketed else df
     writer = writer_df.write.mode("overwrite")
     if bucketed:
         writer = writer.partitionBy(BUCKET)
@@ -56,7 +57,7 @@ def replace_buckets(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) ->
     """
     rows = cut_lineage(df.withColumn(BUCKET, bucket_of("symbol", buckets)))
     (
-        rows.write.mode("overwrite")
+        rows.repartition(BUCKET).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)

@@ -18,3 +18,23 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table.  Column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer input splits than the session has cores.
+
+    A small table stored as one row group is read by a single task, which
+    would then parse and pre-aggregate every line alone.  Such a scan is
+    redistributed round-robin across the cores; a large table already has at
+    least as many splits as cores and is returned untouched, so no shuffle of
+    raw data is added at scale.  Counting splits only plans the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw bar lines, spread over the cores when the table is small."""
+    return spread(read_table(spark, folder, MINUTE_BARS))
