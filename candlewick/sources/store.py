@@ -53,8 +53,13 @@ def replace_buckets(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) ->
     """Replace only the buckets present in ``df`` (all rows of every bucket it touches).
 
     ``df`` is materialised in the checkpoint folder first, because it is
-    usually derived from the very partitions it replaces.
+    usually derived from the very partitions it replaces.  A partition-level
+    overwrite does not write the ``_SUCCESS`` marker, so a table that was
+    never committed is written whole first.
     """
+    if not table_complete(df.sparkSession, path):
+        replace_table(cut_lineage(df), path, bucketed=True, buckets=buckets)
+        return
     rows = cut_lineage(df.withColumn(BUCKET, bucket_of("symbol", buckets)))
     (
         rows.repartition(BUCKET).write.mode("overwrite")
