@@ -122,7 +122,7 @@ def _publish_buckets(wide: DataFrame, target: str, full: bool) -> None:
         if full:
             store.replace_table(df, f"{target}/{table}", bucketed=True)
         else:
-            store.replace_buckets(df, f"{target}/{table}")
+            store.replace_buckets(df, f"{target}/{table}", materialize=False)
 
 
 def registered(spark: SparkSession, target: str, registry: DataFrame | None) -> DataFrame:

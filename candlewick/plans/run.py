@@ -42,6 +42,7 @@ RESULT_TABLES = {
 }
 PERIODS = {"moving_average": 50, "rsi": 14, "atr": 14}
 REGISTRY_TABLE = "registry"
+WIDE_TABLE = "indicators"
 AUDIT_TABLE = "row_audit"
 AUDIT_SCHEMA = T.StructType([T.StructField("stage", T.StringType(), False), T.StructField("rows", T.LongType(), False)])
 
@@ -116,10 +117,13 @@ class AnalyticsRun:
         bars_obs = Observation("bars")
         bars = parse_minute_bars(t.read_lines(spark, self.tables))
         listed = ins.listed_bars(bars, registry).observe(bars_obs, F.count(F.lit(1)).alias("rows"))
-        # Materialised once: the six result tables are projections of it.
-        wide = cut_lineage(ind.all_indicators(d.daily_summary(listed)))
+        # The wide rows are written once; the six result tables are column-pruned
+        # reads of that table, so the bars are scanned and aggregated only once.
+        store.replace_table(ind.all_indicators(d.daily_summary(listed)), f"{self.target}/{WIDE_TABLE}")
         self.counts["bars"] = int(bars_obs.get["rows"])
+        wide = store.read_table(spark, f"{self.target}/{WIDE_TABLE}")
         self.wide = wide
+        yield WIDE_TABLE
         for table in RESULT_TABLES:
             obs = Observation(f"publish_{table}")
             store.replace_table(

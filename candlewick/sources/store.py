@@ -49,18 +49,21 @@ def replace_table(df: DataFrame, path: str, bucketed: bool = False, buckets: int
     writer.parquet(path)
 
 
-def replace_buckets(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def replace_buckets(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS, materialize: bool = True) -> None:
     """Replace only the buckets present in ``df`` (all rows of every bucket it touches).
 
     ``df`` is materialised in the checkpoint folder first, because it is
-    usually derived from the very partitions it replaces.  A partition-level
+    usually derived from the very partitions it replaces; pass
+    ``materialize=False`` when it is not (for instance, already checkpointed).  A partition-level
     overwrite does not write the ``_SUCCESS`` marker, so a table that was
     never committed is written whole first.
     """
     if not table_complete(df.sparkSession, path):
-        replace_table(cut_lineage(df), path, bucketed=True, buckets=buckets)
+        replace_table(cut_lineage(df) if materialize else df, path, bucketed=True, buckets=buckets)
         return
-    rows = cut_lineage(df.withColumn(BUCKET, bucket_of("symbol", buckets)))
+    rows = df.withColumn(BUCKET, bucket_of("symbol", buckets))
+    if materialize:
+        rows = cut_lineage(rows)
     (
         rows.repartition(BUCKET).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
