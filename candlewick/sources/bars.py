@@ -126,6 +126,35 @@ def read_bar_csvs(spark: SparkSession, files: DataFrame) -> DataFrame:
     return out
 
 
+def list_bar_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The bar files directly inside ``folder``: ``path``, ``file_name`` and ``header``.
+
+    Only names of the form ``NAME_minute.csv`` are taken; subfolders are not
+    searched.  Listing and reading one header line per file is file metadata,
+    the same work Spark's own CSV header handling does.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    rows = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not status.isFile() or not name.endswith(BAR_FILE_SUFFIX) or len(name) <= len(BAR_FILE_SUFFIX):
+            continue
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(status.getPath()), "UTF-8"))
+        try:
+            header = reader.readLine() or ""
+        finally:
+            reader.close()
+        rows.append((status.getPath().toString(), name, header.lstrip("\ufeff").rstrip("\r")))
+    return spark.createDataFrame(rows, "path string, file_name string, header string")
+
+
+def read_bar_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed bars of every ``NAME_minute.csv`` file in ``folder``, columns taken by header name."""
+    return parse_minute_bars(read_bar_csvs(spark, list_bar_folder(spark, folder)))
+
+
 # DuckDB SQL for the same parsing, used as an independent statement of what the
 # parser returns.  It expects the raw lines as a view named minute_bars.
 # PARSED_LINES_SQL keeps every raw column and adds the parsed values as p_*.

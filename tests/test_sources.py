@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from candlewick.operators import instruments
-from candlewick.sources.bars import parse_minute_bars, read_bar_csvs
+from candlewick.sources.bars import list_bar_folder, parse_minute_bars, read_bar_csvs, read_bar_folder
 
 
 def write(folder, name, text):
@@ -52,3 +52,15 @@ def test_snapshot_requires_columns(spark):
     df = spark.createDataFrame([(1, "x")], "row_no long, symbol string").withColumn("list_date", F.current_date())
     with pytest.raises(ValueError):
         instruments.constituent_snapshot(df)
+
+
+def test_read_a_bar_folder(spark, scratch):
+    write(scratch, "M&M_minute.csv", "date,open,high,low,close,volume\n2024-01-02 09:15:00,10,12,9,11,100\n2024-01-02 09:16:00,11,12,10,10.5,50\n")
+    write(scratch, "X Y_minute.csv", "open,high,low,close,volume,date\n1,2,0.5,1.5,7,2024-01-03T09:15:00+05:30\n")
+    write(scratch, "notes.csv", "text\nnot a bar file\n")
+    os.makedirs(os.path.join(scratch, "archive"))
+    write(os.path.join(scratch, "archive"), "OLD_minute.csv", "date,open,high,low,close,volume\n2020-01-02 09:15:00,1,1,1,1,1\n")
+    listing = list_bar_folder(spark, scratch)
+    assert sorted(r.file_name for r in listing.collect()) == ["M&M_minute.csv", "X Y_minute.csv"]
+    bars = read_bar_folder(spark, scratch).orderBy("symbol", "datetime").collect()
+    assert [(b.symbol, str(b.date), b.close) for b in bars] == [("M&M", "2024-01-02", 11.0), ("M&M", "2024-01-02", 10.5), ("X Y", "2024-01-03", 1.5)]
