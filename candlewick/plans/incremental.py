@@ -156,10 +156,16 @@ def refresh(spark: SparkSession, raw: DataFrame, target: str) -> int:
     touched_symbols = touched_days.select("symbol").distinct()
     buckets = touched_symbols.select(store.bucket_of("symbol").alias(store.BUCKET)).distinct()
 
+    touched_days = cut_lineage(touched_days)
     bars = read_bar_store(spark, f"{target}/{BARS}", with_month=True)
-    # Only the touched months are read: the semi join on the partition column prunes the others.
-    months = touched_days.select(bar_month().alias(MONTH)).distinct()
-    day_bars = bars.join(months, MONTH, "left_semi").join(touched_days, ["symbol", "date"], "left_semi").select(*BAR_COLUMNS)
+    # Only the touched months are read (a literal filter on the partition column),
+    # then only the touched days of the touched symbols are kept.
+    months = store.partition_values(touched_days.select(bar_month().alias(MONTH)), MONTH)
+    day_bars = (
+        bars.where(F.col(MONTH).isin(months))
+        .join(touched_days, ["symbol", "date"], "left_semi")
+        .select(*BAR_COLUMNS)
+    )
     fresh_days = d.ohlcv(d.timed_bars(day_bars), ["symbol", "date"])
     stored = store.read_buckets(spark, f"{target}/daily_summary", buckets).select(
         "symbol", "date", "open", "high", "low", "close", "volume"

@@ -116,7 +116,11 @@ class AnalyticsRun:
 
         bars_obs = Observation("bars")
         bars = parse_minute_bars(t.read_lines(spark, self.tables))
-        listed = ins.listed_bars(bars, registry).observe(bars_obs, F.count(F.lit(1)).alias("rows"))
+        # Join against the registry as stored: its file size lets Spark broadcast it
+        # under the broadcast threshold, so the bars are filtered where they are
+        # read instead of being shuffled by symbol.
+        stored_registry = store.read_table(spark, f"{self.target}/{REGISTRY_TABLE}")
+        listed = ins.listed_bars(bars, stored_registry).observe(bars_obs, F.count(F.lit(1)).alias("rows"))
         # The wide rows are written once; the six result tables are column-pruned
         # reads of that table, so the bars are scanned and aggregated only once.
         store.replace_table(ind.all_indicators(d.daily_summary(listed)), f"{self.target}/{WIDE_TABLE}")

@@ -72,6 +72,21 @@ def replace_buckets(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS, ma
     )
 
 
+def partition_values(df: DataFrame, column: str) -> list:
+    """The distinct values of a partition column in ``df``, for a literal partition filter.
+
+    Only used for columns with few possible values (buckets, months, trading
+    days), so the list stays small whatever the number of rows.
+    """
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
 def read_buckets(spark: SparkSession, path: str, buckets_df: DataFrame) -> DataFrame:
-    """Rows of the given buckets only; the semi join on the partition column prunes files."""
-    return read_table(spark, path).join(buckets_df.select(BUCKET).distinct(), BUCKET, "left_semi").drop(BUCKET)
+    """Rows of the given buckets only.
+
+    The touched buckets become a literal filter on the partition column, so
+    only their files are listed and read (static partition pruning), whatever
+    statistics ``buckets_df`` has.
+    """
+    wanted = partition_values(buckets_df, BUCKET)
+    return read_table(spark, path).where(F.col(BUCKET).isin(wanted)).drop(BUCKET)

@@ -33,7 +33,7 @@ def test_publish_twice_leaves_identical_tables(spark, tables, scratch):
         assert table_rows(spark, scratch, t) == first[t]
 
 
-@pytest.mark.parametrize("stop_after", [0, 1, 4, 7])
+@pytest.mark.parametrize("stop_after", [0, 1, 4, 7, 100])
 def test_rerun_after_stop_equals_one_clean_run(spark, tables, scratch, stop_after):
     clean = os.path.join(scratch, "clean")
     runs.analytics_run(spark, tables, clean)
