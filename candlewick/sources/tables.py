@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Input tables of the analytics job, one Parquet file or folder each.
 MINUTE_BARS = "minute_bars"
@@ -32,7 +33,11 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    # Hash by the row id rather than round-robin: the same rows land in the same
+    # partitions on a retry without the per-task sort round-robin needs, repeated
+    # rows are still spread, and filters above stay above (they are meant for the
+    # parallel side of the exchange, not the single scan task).
+    return df.repartition(cores, F.monotonically_increasing_id())
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
