@@ -30,8 +30,12 @@ def spread(df: DataFrame) -> DataFrame:
     least as many splits as cores and is returned untouched, so no shuffle of
     raw data is added at scale.  Counting splits only plans the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the scan as it is
+        return df
+    if splits >= cores:
         return df
     # Hash by the row id rather than round-robin: the same rows land in the same
     # partitions on a retry without the per-task sort round-robin needs, repeated
