@@ -165,41 +165,43 @@ def instrument_conflicts(existing: DataFrame, lists: DataFrame, accepted: DataFr
     """Constituent rows the merge rejects, each copy counted, with the first reason that applies.
 
     Reasons: ``null_field``; ``symbol_taken`` by a stored row or an earlier
-    inserted row; ``isin_taken`` likewise.
+    inserted row; ``isin_taken`` likewise.  A reason is decided once per
+    distinct row and joined back to every copy, so copies stay spread over
+    the tasks that read them; of an inserted row's copies all but one (the one
+    with the smallest row id) are reported.
     """
     if accepted is None:
         accepted = accepted_instruments(existing, lists)
-    ord_ = _order()
-    copies = lists.groupBy("list_date", "row_no", *INSTRUMENT_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    ord_ = _order().cast(_ORDER_TYPE)
+    keys = ["list_date", "row_no"]
+    distinct_rows = lists.select(*keys, *INSTRUMENT_FIELDS).dropDuplicates(keys)
     # Holders of each symbol and ISIN: stored rows hold them from the start.
     no_ord = F.lit(None).cast(_ORDER_TYPE)
     sym_holder = existing.select("symbol", F.lit(True).alias("s_stored"), no_ord.alias("s_ord")).unionByName(
-        accepted.select("symbol", F.lit(False).alias("s_stored"), ord_.cast(_ORDER_TYPE).alias("s_ord"))
+        accepted.select("symbol", F.lit(False).alias("s_stored"), ord_.alias("s_ord"))
     )
     isin_holder = existing.select("isin_code", F.lit(True).alias("i_stored"), no_ord.alias("i_ord")).unionByName(
-        accepted.select("isin_code", F.lit(False).alias("i_stored"), ord_.cast(_ORDER_TYPE).alias("i_ord"))
+        accepted.select("isin_code", F.lit(False).alias("i_stored"), ord_.alias("i_ord"))
     )
-    is_accepted = accepted.select("list_date", "row_no", F.lit(1).alias("accepted"))
-    rows = (
-        copies.join(is_accepted, ["list_date", "row_no"], "left")
+    decided = (
+        distinct_rows.join(accepted.select(*keys, F.lit(True).alias("accepted")), keys, "left")
         .join(sym_holder, "symbol", "left")
         .join(isin_holder, "isin_code", "left")
-        .withColumn("ord", ord_.cast(_ORDER_TYPE))
+        .withColumn("ord", ord_)
     )
     symbol_taken = F.col("s_stored") | (F.col("s_ord") <= F.col("ord"))
     isin_taken = F.col("i_stored") | (F.col("i_ord") <= F.col("ord"))
     reason = (
-        F.when(~_complete(rows), F.lit("null_field"))
+        F.when(~_complete(decided), F.lit("null_field"))
         .when(F.coalesce(symbol_taken, F.lit(False)), F.lit("symbol_taken"))
         .when(F.coalesce(isin_taken, F.lit(False)), F.lit("isin_taken"))
     )
-    rejected_copies = F.col("copies") - F.coalesce(F.col("accepted"), F.lit(0))
-    return (
-        rows.select("list_date", "row_no", "symbol", "isin_code", reason.alias("reason"), rejected_copies.alias("n"))
-        .where(F.col("n") > 0)
-        .select("list_date", "row_no", "symbol", "isin_code", "reason", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_copy"))
-        .drop("_copy")
-    )
+    reasons = decided.select(*keys, F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"), reason.alias("reason"))
+    copies = lists.select(*keys, "symbol", "isin_code").withColumn("_rid", F.monotonically_increasing_id())
+    tagged = copies.join(reasons, keys)
+    kept_copy = tagged.where("accepted").groupBy(*keys).agg(F.min("_rid").alias("_rid"))
+    rejected = tagged.join(kept_copy, [*keys, "_rid"], "left_anti")
+    return rejected.select("list_date", "row_no", "symbol", "isin_code", "reason")
 
 
 # -- symbol filters over parsed bars ------------------------------------------
