@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import digests, mixing, quality, simhash
+from candlewick.llm import digests, mixing, packing, quality, simhash, token_files
+from candlewick.llm.tokens import read_tokenizer
+from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
 
 
@@ -28,3 +30,16 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality.judge(read_table(spark, tables, "documents")).drop("rejected_by")
+
+
+def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 ids."""
+    return packing.pack(read_table(spark, tables, "documents"), read_tokenizer("word_bpe_49k.json"))
+
+
+def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Place and checksum of every document's ids, read back from Arrow files written for this run."""
+    files = token_files.write_token_files(
+        read_table(spark, tables, "documents"), read_tokenizer("byte_bpe_50k.json"), scratch_path(spark, "tokens")
+    )
+    return token_files.read_documents(files)
