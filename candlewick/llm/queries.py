@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import digests, mixing, packing, quality, simhash, token_files
+from candlewick.llm import digests, language, mixing, packing, quality, simhash, surrogates, token_files
 from candlewick.llm.tokens import read_tokenizer
 from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
@@ -43,3 +43,16 @@ def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
         read_table(spark, tables, "documents"), read_tokenizer("byte_bpe_50k.json"), scratch_path(spark, "tokens")
     )
     return token_files.read_documents(files)
+
+
+def main_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Main language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, tables, "documents")
+    model = language.learn_languages(docs.where(~language.held_out()))
+    found = language.language_spans(docs, model)
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def private_data_replaced(spark: SparkSession, tables: str, key: bytes = b"candlewick") -> DataFrame:
+    """Every document with its personal data replaced by surrogates under ``key``."""
+    return surrogates.replace_entities(read_table(spark, tables, "documents"), key)
