@@ -15,6 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 REMEMBERED_PIECES = 750_000
+RUN = 64
 # Unicode white space, as the tokenizers' patterns see it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -35,10 +36,23 @@ class Encoder:
         self.ids: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str]) -> None:
-        for start in range(0, len(pieces), 10_000):
-            some = pieces[start : start + 10_000]
-            for piece, found in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
-                self.ids[piece] = np.array(found.ids, "<u4").tobytes()
+        """Encode new pieces, those that open with white space and end in a word many at a time.
+
+        Such pieces in a row form a text that is cut between them, so the place
+        of a token tells its piece.
+        """
+        runs = [p for p in pieces if p[0].isspace() and not p[-1].isspace()]
+        for piece in set(pieces).difference(runs):
+            self.ids[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        groups = [runs[at : at + RUN] for at in range(0, len(runs), RUN)]
+        for start in range(0, len(groups), 128):
+            some = groups[start : start + 128]
+            for group, found in zip(some, self.tokenizer.encode_batch(list(map("".join, some)), add_special_tokens=False)):
+                ids = np.array(found.ids, "<u4").tobytes()
+                places = [first for first, _ in found.offsets]
+                cuts = (4 * np.searchsorted(places, np.cumsum([0, *map(len, group)]))).tolist()
+                for piece, first, last in zip(group, cuts, cuts[1:]):
+                    self.ids[piece] = ids[first:last]
 
     def encode(self, texts: list[bytes | None], end_id: int) -> list[bytes]:
         """Ids of each text followed by ``end_id``; NULL is an empty text."""
