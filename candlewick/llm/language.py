@@ -28,7 +28,9 @@ BYTES_AT_ONCE = 16 << 20
 
 # Scripts by the first byte of their letters in UTF-8; what no range names counts as no letter.
 SCRIPT_RANGES = [
-    (0x41, 0x5A, 1), (0x61, 0x7A, 1), (0xC3, 0xCA, 1),  # Latin
+    (0x41, 0x5A, 1),  # Latin capitals
+    (0x61, 0x7A, 1),  # Latin
+    (0xC3, 0xCA, 1),  # Latin with marks
     (0xCD, 0xCF, 2),  # Greek
     (0xD0, 0xD4, 3),  # Cyrillic
     (0xD5, 0xD6, 4),  # Armenian, Hebrew
@@ -39,7 +41,7 @@ SCRIPT_RANGES = [
     (0xE3, 0xE3, 9),  # kana
     (0xE4, 0xE9, 10),  # Han
     (0xEA, 0xED, 11),  # Hangul
-]
+]
 SCRIPTS = 12
 
 

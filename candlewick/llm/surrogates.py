@@ -32,9 +32,9 @@ GIVEN_NAMES = [
     "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана".split(),
 ]
 TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra"
-LETTER_CLASSES = [
-    "aeiou", "bcdfghjklmnpqrstvwxyz", "äöüáéíóúàèêëîïôûâ", "ñçß", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρσςτφχψ",
-]
+LETTER_CLASSES = (
+    "aeiou bcdfghjklmnpqrstvwxyz äöüáéíóúàèêëîïôûâ ñçß аеиоуыэюя бвгджзйклмнпрстфхцчшщ αεηιουω βγδζθκλμνξπρσςτφχψ".split()
+)
 CLASS_OF = {letter: letters for letters in LETTER_CLASSES for letter in letters}
 
 PATTERNS = {
