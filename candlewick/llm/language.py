@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.common import map_batches, text_rows
+from candlewick.llm.common import map_batches, text_rows, written
 
 UNKNOWN = "und"
 BUCKETS = 1 << 15
@@ -224,3 +224,9 @@ def language_spans(docs: DataFrame, model: LanguageModel, penalty: float = SWITC
 def held_out(doc_id: Column | str = "doc_id") -> Column:
     """True for the quarter of documents kept apart from learning."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def keep_known(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without the rows whose language cannot be told; a row with a NULL doc_id stays."""
+    unknown = language_spans(docs, model).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
+    return docs.join(written(unknown, "unknown-language"), "doc_id", "left_anti").select(docs.columns)

@@ -132,3 +132,13 @@ def mix_sources(
         "target",
         (F.col("size") * (F.col("epochs") + F.col("extra").cast("long"))).alias("taken"),
     )
+
+
+def repeat_by_mix(docs: DataFrame, **options) -> DataFrame:
+    """Every row of ``docs`` as often as :func:`mix_sources` uses it, with all its columns.
+
+    doc_id must name one row; rows without one are left out.
+    """
+    used = mix_sources(docs, **options).where("taken > 0")
+    times = written(used.groupBy("doc_id").agg(F.max(F.expr("taken div size")).alias("times")), "mix-times")
+    return docs.join(times, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)

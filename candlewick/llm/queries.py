@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import digests, language, mixing, packing, quality, simhash, surrogates, token_files
+from candlewick.llm import digests, language, mixing, packing, pseudo_likelihood, quality, simhash, surrogates, token_files
 from candlewick.llm.tokens import read_tokenizer
 from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
@@ -56,3 +56,9 @@ def main_language(spark: SparkSession, tables: str) -> DataFrame:
 def private_data_replaced(spark: SparkSession, tables: str, key: bytes = b"candlewick") -> DataFrame:
     """Every document with its personal data replaced by surrogates under ``key``."""
     return surrogates.replace_entities(read_table(spark, tables, "documents"), key)
+
+
+def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """Pseudo-log-likelihood of every document under a network trained on all of them."""
+    docs = read_table(spark, tables, "documents")
+    return pseudo_likelihood.score(docs, pseudo_likelihood.fit(docs))

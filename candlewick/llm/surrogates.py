@@ -37,6 +37,7 @@ LETTER_CLASSES = (
 )
 CLASS_OF = {letter: letters for letters in LETTER_CLASSES for letter in letters}
 
+CAPITALISED = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
@@ -45,8 +46,8 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}(?![\w]|\.\d)|(?<!\w)\+\d{9,14}(?!\d)",
-    "name": rf"(?:(?<=\b)(?:{TITLES})\.? )(?:[^\W\d_]+ )?[^\W\d_]+"
-    rf"|\b(?:{'|'.join(n for names in GIVEN_NAMES for n in names)}) [^\W\d_a-zß-öø-ÿа-я][^\W\d_]+",
+    "name": rf"\b(?:{TITLES})\.?(?: {CAPITALISED}){{1,2}}"
+    rf"|\b(?:{'|'.join(n for names in GIVEN_NAMES for n in names)}) {CAPITALISED}",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 MAY_HOLD = re.compile(rf"\d{{2}}|@|\b(?:{TITLES})\b|\b(?:{'|'.join(n for names in GIVEN_NAMES for n in names)})\b")
