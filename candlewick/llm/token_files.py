@@ -3,7 +3,8 @@
 Each file holds a range of documents in ascending doc_id order.  Its record
 batches have two fixed-size-list columns, the ids and a mask that is 1 where an
 id is real, so sequence ``i`` lies at a known place and is read without copying.
-A second small file beside it tells where each document starts.
+Ids take two bytes where the vocabulary allows it, masks one bit.  A second small
+file beside it tells where each document starts.
 """
 
 from __future__ import annotations
@@ -26,30 +27,28 @@ BATCH_SEQUENCES = 128
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
 
-def _schema(sequence: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), sequence)), ("mask", pa.list_(pa.uint8(), sequence))])
+def _schema(sequence: int, kind: pa.DataType) -> pa.Schema:
+    return pa.schema([("ids", pa.list_(kind, sequence)), ("mask", pa.list_(pa.bool_(), sequence))])
 
 
-def _sequences(ids: np.ndarray, sequence: int) -> pa.RecordBatch:
-    """Ids as rows of ``sequence``, the last one padded with masked zeros."""
-    padding = -len(ids) % sequence
-    columns = [
-        pa.array(np.concatenate([ids, np.zeros(padding, np.uint32)])),
-        pa.array(np.concatenate([np.ones(len(ids), np.uint8), np.zeros(padding, np.uint8)])),
-    ]
-    return pa.RecordBatch.from_arrays(
-        [pa.FixedSizeListArray.from_arrays(c, sequence) for c in columns], schema=_schema(sequence)
-    )
+def _sequences(ids: bytes, schema: pa.Schema) -> pa.RecordBatch:
+    """Ids as rows of one sequence each, the last one padded with masked zeros."""
+    kind, sequence = schema.field(0).type.value_type, schema.field(0).type.list_size
+    count = len(ids) // 4
+    padded = np.zeros(count + -count % sequence, kind.to_pandas_dtype())
+    padded[:count] = np.frombuffer(ids, "<u4")
+    columns = (pa.array(padded), pa.array(np.arange(len(padded)) < count))
+    return pa.RecordBatch.from_arrays([pa.FixedSizeListArray.from_arrays(c, sequence) for c in columns], schema=schema)
 
 
-def _write_part(rows: Iterator[tuple[int, bytes]], store: fs.FileSystem, path: str, sequence: int) -> tuple[int, int]:
+def _write_part(rows: Iterator[tuple[int, bytes]], store: fs.FileSystem, path: str, schema: pa.Schema) -> tuple[int, int]:
     """Write one file of sequences and its document index; returns documents and ids written."""
     held, start, count = bytearray(), 0, 0
-    full = 4 * sequence * BATCH_SEQUENCES
+    full = 4 * schema.field(0).type.list_size * BATCH_SEQUENCES
     found: list[tuple[int, int, int]] = []
     with (
         store.open_output_stream(path) as out,
-        ipc.new_file(out, _schema(sequence)) as file,
+        ipc.new_file(out, schema) as file,
         store.open_output_stream(f"{path}.documents") as index_out,
         ipc.new_file(index_out, DOCUMENTS) as index,
     ):
@@ -64,13 +63,13 @@ def _write_part(rows: Iterator[tuple[int, bytes]], store: fs.FileSystem, path: s
             start, count = start + len(ids) // 4, count + 1
             held += ids
             while len(held) >= full:
-                file.write_batch(_sequences(np.frombuffer(bytes(held[:full]), "<u4"), sequence))
+                file.write_batch(_sequences(bytes(held[:full]), schema))
                 del held[:full]
             if len(found) >= 10_000:
                 note()
         note()
         if held:
-            file.write_batch(_sequences(np.frombuffer(bytes(held), "<u4"), sequence))
+            file.write_batch(_sequences(bytes(held), schema))
     return count, start
 
 
@@ -100,7 +99,8 @@ def write_token_files(
             for keys, texts in text_rows(batch)
             for row in zip(keys, encoder(tokenizer).encode(texts, end_id))
         )
-        count, tokens = _write_part(rows, store, own, sequence)
+        ids = pa.uint16() if encoder(tokenizer).size <= 1 << 16 else pa.uint32()
+        count, tokens = _write_part(rows, store, own, _schema(sequence, ids))
         for ending in (".documents", ""):
             store.move(own + ending, f"{root}/{name}{ending}")
         if count:
@@ -125,7 +125,8 @@ def read_sequence(reader: ipc.RecordBatchFileReader, number: int) -> tuple[np.nd
     """Ids and mask of one sequence of a file."""
     batch, row = reader.get_batch(number // BATCH_SEQUENCES), number % BATCH_SEQUENCES
     width = batch.schema.field(0).type.list_size
-    return tuple(c.flatten().to_numpy()[row * width : (row + 1) * width] for c in batch.columns)
+    ids, mask = (c.flatten().slice(row * width, width) for c in batch.columns)
+    return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
 
 
 def read_documents(files: DataFrame) -> DataFrame:
@@ -147,7 +148,7 @@ def read_documents(files: DataFrame) -> DataFrame:
                                 ids = reader.get_batch(position).column(0).flatten().to_numpy()
                                 begin, end = end, end + len(ids)
                             upto = min(start + count, end)
-                            check = zlib.crc32(ids[at - begin : upto - begin], check)
+                            check = zlib.crc32(ids[at - begin : upto - begin].astype("<u4"), check)
                             at = upto
                         sums.append(check)
                     starts = [file["first_token"] + s for s in rows["start"]]

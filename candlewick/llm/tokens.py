@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 REMEMBERED_PIECES = 750_000
 RUN = 64
+SPACE_BYTE = "\u0120"  # how byte-level models write a space
 # Unicode white space, as the tokenizers' patterns see it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -33,7 +34,11 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.size = self.tokenizer.get_vocab_size()
         self.ids: dict[str, bytes] = {}
+        # To a byte-level model a space and plain letters are one unit, for which it can be asked directly.
+        probe = self.tokenizer.encode(" Probing", add_special_tokens=False).ids
+        self.byte_level = [t.id for t in self.tokenizer.model.tokenize(SPACE_BYTE + "Probing")] == probe
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces, those that open with white space and end in a word many at a time.
@@ -41,6 +46,14 @@ class Encoder:
         Such pieces in a row form a text that is cut between them, so the place
         of a token tells its piece.
         """
+        if self.byte_level:
+            ask, others = self.tokenizer.model.tokenize, []
+            for piece in pieces:
+                if piece[0] == " " and piece.isascii() and piece[1:].isalpha():
+                    self.ids[piece] = np.array([t.id for t in ask(SPACE_BYTE + piece[1:])], "<u4").tobytes()
+                else:
+                    others.append(piece)
+            pieces = others
         runs = [p for p in pieces if p[0].isspace() and not p[-1].isspace()]
         for piece in set(pieces).difference(runs):
             self.ids[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
