@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import digests, language, mixing, packing, pseudo_likelihood, quality, simhash, surrogates, token_files
+from candlewick.llm import digests, language, mixing, packing, passages, pseudo_likelihood, quality, simhash, surrogates, token_files
 from candlewick.llm.tokens import read_tokenizer
 from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
@@ -62,3 +62,8 @@ def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     """Pseudo-log-likelihood of every document under a network trained on all of them."""
     docs = read_table(spark, tables, "documents")
     return pseudo_likelihood.score(docs, pseudo_likelihood.fit(docs))
+
+
+def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that share a passage of 50 words or more with another, and their classes."""
+    return passages.repeated_passages(read_table(spark, tables, "documents"))
