@@ -16,7 +16,7 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Bar time: YYYY-MM-DD, a space or T, HH:MM:SS, optional fraction, optional UTC offset.
 BAR_TIME = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 )
 
 # A bar file is NAME_minute.csv with a non-empty NAME; NAME is the symbol, kept as written.
@@ -42,7 +42,8 @@ def parse_decimal(c: Column | str) -> Column:
     """
     text = F.trim(_col(c))
     only_decimal_chars = F.translate(text, DECIMAL_CHARS, "") == F.lit("")
-    return F.when(only_decimal_chars, text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(only_decimal_chars & (F.abs(value) < float("inf")), value)
 
 
 def parse_bar_time(c: Column | str) -> Column:

@@ -111,8 +111,9 @@ def intraday_resample(bars: DataFrame, minutes: int = 15) -> DataFrame:
     if minutes < 1 or 60 % minutes:
         raise ValueError("minutes must divide an hour")
     dt = F.col("datetime")
-    offset = F.make_dt_interval(F.lit(0), F.lit(0), F.floor(F.minute(dt) / minutes) * minutes, F.lit(0))
-    bucket = (F.date_trunc("hour", dt).cast("timestamp_ntz") + offset).alias("bucket_start")
+    # Subtracting from the wall clock itself never passes through the session time zone.
+    past = F.make_dt_interval(F.lit(0), F.lit(0), (F.minute(dt) % minutes).cast("int"), F.extract(F.lit("SECOND"), dt))
+    bucket = (dt - past).alias("bucket_start")
     b = timed_bars(bars)
     return b.groupBy("symbol", bucket).agg(*ohlcv_columns(b), F.count(F.lit(1)).alias("bars"))
 

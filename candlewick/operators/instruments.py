@@ -82,11 +82,10 @@ def _order() -> F.Column:
     return F.struct(F.col("list_date"), F.col("row_no"))
 
 
-def accepted_instruments(existing: DataFrame, lists: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def accepted_instruments(existing: DataFrame, lists: DataFrame) -> DataFrame:
     """The constituent rows the merge inserts: ``list_date, row_no`` and the five fields.
 
-    ``max_rounds`` only guards against a runaway loop; every round decides at
-    least one row, so the bound is never reached before all rows are decided.
+    Every round decides at least the first undecided row, so the loop ends.
     """
     ordered = lists.where(_complete(lists)).select("list_date", "row_no", *INSTRUMENT_FIELDS)
     # Only the first row of each (symbol, isin) pair can ever be inserted: any
@@ -101,9 +100,7 @@ def accepted_instruments(existing: DataFrame, lists: DataFrame, max_rounds: int
         .withColumn("ord", _order())
     )
     accepted = []
-    for _ in range(max_rounds):
-        if undecided.isEmpty():
-            break
+    while not undecided.isEmpty():
         first_by_symbol = undecided.groupBy("symbol").agg(F.min("ord").alias("first_s"))
         first_by_isin = undecided.groupBy("isin_code").agg(F.min("ord").alias("first_i"))
         winners = cut_lineage(
@@ -116,8 +113,6 @@ def accepted_instruments(existing: DataFrame, lists: DataFrame, max_rounds: int
             undecided.join(winners.select("symbol"), "symbol", "left_anti")
             .join(winners.select("isin_code"), "isin_code", "left_anti")
         )
-    else:
-        raise RuntimeError("instrument merge did not converge")
     cols = ["list_date", "row_no", *INSTRUMENT_FIELDS]
     if not accepted:
         return firsts.select(*cols).limit(0)

@@ -2,9 +2,9 @@
 
 Tables keyed by symbol are partitioned by a hash bucket of the symbol, so an
 incremental run rewrites only the buckets of the symbols it touched (dynamic
-partition overwrite) instead of the whole table.  A table counts as present
-only once Spark's job commit has written its ``_SUCCESS`` marker, so a run
-that stopped in the middle of a write is never read as complete.
+partition overwrite) instead of the whole table.  A table counts as present when
+it holds data; files of a write that never committed lie in hidden folders and
+do not count, and the optional ``_SUCCESS`` marker plays no part.
 """
 
 from __future__ import annotations
@@ -30,9 +30,9 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def table_complete(spark: SparkSession, path: str) -> bool:
-    """True when a committed table exists at ``path``."""
-    fs, p = _fs_path(spark, f"{path.rstrip('/')}/_SUCCESS")
-    return bool(fs.exists(p))
+    """True when a table with committed data exists at ``path``."""
+    fs, p = _fs_path(spark, path)
+    return fs.exists(p) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(p))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -54,9 +54,8 @@ def replace_buckets(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS, ma
 
     ``df`` is materialised in the checkpoint folder first, because it is
     usually derived from the very partitions it replaces; pass
-    ``materialize=False`` when it is not (for instance, already checkpointed).  A partition-level
-    overwrite does not write the ``_SUCCESS`` marker, so a table that was
-    never committed is written whole first.
+    ``materialize=False`` when it is not (for instance, already checkpointed).  A
+    table without data is written whole first.
     """
     if not table_complete(df.sparkSession, path):
         replace_table(cut_lineage(df) if materialize else df, path, bucketed=True, buckets=buckets)

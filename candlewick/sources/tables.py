@@ -45,5 +45,8 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw bar lines, spread over the cores when the table is small."""
-    return spread(read_table(spark, folder, MINUTE_BARS))
+    """The raw bar lines as stored, so that file filters reach the scan.
+
+    A table of few splits can be spread over the cores with :func:`spread`.
+    """
+    return read_table(spark, folder, MINUTE_BARS)
