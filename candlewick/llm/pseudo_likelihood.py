@@ -29,7 +29,7 @@ EDGE = VOCABULARY  # stands for what lies before the first and after the last wo
 TRAIN_EVERY = 8
 ROUNDS = 2
 AVERAGED_AT_ONCE = 16
-STEP_TOKENS = 4096
+STEP_TOKENS = 256
 SHAPES = [(VOCABULARY + 1, WIDTH), (len(SIDES), WIDTH), (WIDTH, GROUPS), (GROUPS, WIDTH, GROUPS), (GROUPS,), (GROUPS, GROUPS)]
 
 Weights = list[np.ndarray]

@@ -197,7 +197,7 @@ def test_trained_network_beats_word_frequencies(spark):
         at = draw.randrange(40)
         texts.append(" ".join(f"w{(at + k) % 40}" for k in range(100)))
     docs = table(spark, texts)
-    rows = pseudo_likelihood.score(docs, pseudo_likelihood.fit(docs)).collect()
+    rows = pseudo_likelihood.score(docs, pseudo_likelihood.fit(docs, rounds=4, every=1)).collect()  # so few words are all needed
     assert sum(r.log_likelihood for r in rows) / sum(r.n_words for r in rows) > -np.log(40) + 0.5
 
 
