@@ -2,21 +2,21 @@
 
 The tokens of a text are its five-word shingles.  Under one hash function every
 stretch of tokens has a smallest hash, and the Cartesian tree over the hashes
-groups all stretches that have theirs at the same place: a compact window of the
-text.  Only windows that can hold a passage are kept, about two per passage
-length.  Texts that share a passage have windows of equal hash around it, under
-most of several hash functions.
-
-Windows with the same hash are linked to the first of them, not to each other.
-Two documents linked under enough hash functions have the stretches that their
-windows span compared exactly.  Windows that do not match the first one of their
-group are grouped anew without it, until no group has two left.
+groups the stretches that have theirs at the same place: a compact window of the
+text.  A passage of just the required length thus has one signature per function.
+
+Texts that share a passage have equal signatures around it.  First the signatures
+found in one text only are set aside.  What is left of a text is cut where windows
+of two functions overlap, and texts with the same two signatures are linked to the
+first of them and compared.  Where all functions have shared signatures, the words
+themselves are the key, so an exact repeat is always found, however many texts
+contain parts of it such as a common line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,54 +30,111 @@ from candlewick.llm.components import components
 SHINGLE = 5
 PASSAGE_WORDS = 50
 HASHES = 4
-ENOUGH_HASHES = 2
 SIMILARITY = 0.8
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
-def shingle_hashes(words: list[bytes]) -> np.ndarray:
-    """One hash per run of five words, in order; none for fewer words."""
-    if len(words) < SHINGLE:
+def run_hashes(words: list[bytes], length: int = SHINGLE) -> np.ndarray:
+    """One hash per run of ``length`` words, in order; none for fewer words."""
+    if len(words) < length:
         return np.zeros(0, np.uint64)
     line = b" ".join(words)
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    last = ends[SHINGLE - 1 :].tolist()
+    last = ends[length - 1 :].tolist()
     first = [0, *(ends[: len(last) - 1] + 1).tolist()]
     digest = xxhash.xxh64_intdigest
     return np.fromiter((digest(line[a:b]) for a, b in zip(first, last)), np.uint64, len(last))
 
 
 def compact_windows(hashes: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
-    """Nodes of the Cartesian tree that span at least ``width`` tokens: place of the smallest, left and right end."""
+    """Nodes of the Cartesian tree that span at least ``width`` tokens: place of the smallest, left and right end.
+
+    Of equal hashes the middle one is taken, so a text that repeats one word has a shallow tree.
+    """
     open_spans = [(0, len(hashes))]
     while open_spans:
         left, end = open_spans.pop()
         if end - left >= width:
-            at = left + int(hashes[left:end].argmin())
+            span = hashes[left:end]
+            smallest = np.flatnonzero(span == span.min())
+            at = left + int(smallest[len(smallest) // 2])
             yield at, left, end - 1
             open_spans += [(left, at), (at + 1, end)]
 
 
-def _windows(docs: DataFrame, width: int) -> DataFrame:
-    """``hash, doc_id, left_end, right_end`` of all compact windows; the hash's last two bits name its function."""
+def signatures(tokens: np.ndarray, width: int) -> np.ndarray:
+    """For each hash function a row with the signature of every stretch of ``width`` tokens.
+
+    The last two bits of a signature name its function.
+    """
+    found = np.zeros((HASHES, max(0, len(tokens) - width + 1)), np.int64)
+    for function in range(HASHES):
+        mixed = (tokens ^ (tokens >> np.uint64(31))) * MIXERS[function]
+        for at, left, right in compact_windows(mixed, width):
+            first, last = max(left, at - width + 1), min(at, right - width + 1)
+            found[function, first : last + 1] = (int(mixed[at]) >> 3 << 2) + function
+    return found
+
+
+def _signatures(docs: DataFrame, width: int) -> DataFrame:
+    """``hash, doc_id, n_words``: every signature of every text once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, texts in text_rows(batch):
-                rows = []
+                hashes, owners, sizes = [np.zeros(0, np.int64)], [], []
                 for key, text in zip(keys, texts):
-                    tokens = shingle_hashes(words_of(text.lower())) if text else ()
-                    for function in range(HASHES if len(tokens) >= width else 0):
-                        mixed = (tokens ^ (tokens >> np.uint64(31))) * MIXERS[function]
-                        for at, left, right in compact_windows(mixed, width):
-                            rows.append(((int(mixed[at]) >> 3 << 2) + function, key, left, right))
-                columns = zip(*rows) if rows else [()] * 4
-                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(columns, kinds)], ["hash", "doc_id", "left_end", "right_end"]
-                )
+                    words = words_of(text.lower()) if text else []
+                    own = np.unique(signatures(run_hashes(words), width))
+                    hashes.append(own)
+                    owners += [key] * len(own)
+                    sizes += [len(words)] * len(own)
+                columns = [pa.array(np.concatenate(hashes)), pa.array(owners, pa.int64()), pa.array(sizes, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["hash", "doc_id", "n_words"])
+
+    return map_batches(docs.select("doc_id", "text"), run, "hash long, doc_id long, n_words long")
+
+
+def shared_stretches(words: list[bytes], known: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys by which a text may share a passage, with the first and last token each stands for, and if it is exact.
 
-    return map_batches(docs.select("doc_id", "text"), run, "hash long, doc_id long, left_end int, right_end int")
+    ``known`` holds the signatures of the text that other texts have too.
+    """
+    tokens = run_hashes(words)
+    signs = signatures(tokens, width)
+    hits = np.isin(signs, known)
+    for one, other in combinations(range(HASHES), 2):
+        starts = np.flatnonzero(hits[one] & hits[other])
+        both = signs[one, starts].astype(np.uint64) * MIXERS[0] + signs[other, starts].astype(np.uint64)
+        begins = np.flatnonzero(np.r_[True, (np.diff(starts) > 1) | (both[1:] != both[:-1])][: len(starts)])
+        ends = np.r_[begins[1:], len(starts)][: len(begins)] - 1
+        keys, at = np.unique(both[begins], return_index=True)
+        # Around an edit the signatures differ, so a near passage may reach a little further.
+        first = np.maximum(starts[begins[at]] - width // 2, 0)
+        last = np.minimum(starts[ends[at]] + width - 1 + width // 2, len(tokens) - 1)
+        yield keys, first, last, np.zeros(len(keys), bool)
+    starts = np.flatnonzero(hits.all(axis=0))
+    if len(starts):
+        keys, at = np.unique(run_hashes(words, width + SHINGLE - 1)[starts], return_index=True)
+        yield keys, starts[at], starts[at] + width - 1, np.ones(len(keys), bool)
+
+
+def _shared_stretches(docs: DataFrame, known: DataFrame, width: int) -> DataFrame:
+    """``key, doc_id, left_end, right_end, exact`` of every text that has signatures in ``known``."""
+    names = ["key", "doc_id", "left_end", "right_end", "exact"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 64):
+                part = batch.slice(start, 64)
+                ids, texts = next(text_rows(part))
+                for key, text, hashes in zip(ids, texts, part.column("hashes")):
+                    for keys, *place in shared_stretches(words_of(text.lower()), hashes.values.to_numpy(), width):
+                        columns = [keys.view(np.int64), np.full(len(keys), key, np.int64), *place]
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(known, "doc_id")
+    return map_batches(rows, run, "key long, doc_id long, left_end long, right_end long, exact boolean")
 
 
 def _longest_stretch(hits: np.ndarray, share: float) -> tuple[int, int]:
@@ -95,7 +152,7 @@ def shared_passage(one: bytes, other: bytes, width: int, similarity: float) -> t
     Both sides have at least ``width`` tokens, and the Jaccard similarity of
     their sets of tokens is at least ``similarity``.
     """
-    a, b = shingle_hashes(words_of(one)), shingle_hashes(words_of(other))
+    a, b = run_hashes(words_of(one)), run_hashes(words_of(other))
     share = 2 * similarity / (1 + similarity)  # of each side, when both are equally long
     b_first, b_last = _longest_stretch(np.isin(b, a), share)
     inside = b[b_first : b_last + 1]
@@ -108,17 +165,17 @@ def shared_passage(one: bytes, other: bytes, width: int, similarity: float) -> t
 
 
 def _stretches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each pair the words its windows span in both documents; every text is moved once at most."""
+    """For each pair the words that may hold its passage in both documents; every text is moved once at most."""
 
     def side(number: int, name: str) -> DataFrame:
-        place = {"doc_id": f"{name}_doc", "left_end": f"{name}_left", "right_end": f"{name}_right"}
-        columns = [F.col(c).alias(n) for n, c in place.items()]
+        place = {"doc_id": "doc", "left_end": "left", "right_end": "right", "exact_at": "exact"}
+        columns = [F.col(f"{name}_{c}").alias(n) for n, c in place.items()]
         return pairs.select("first_doc", "other_doc", F.lit(number).alias("side"), *columns)
 
     sides = side(0, "first").unionByName(side(1, "other"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["first_doc", "other_doc", "side", "left_end"]
+        names = ["first_doc", "other_doc", "side", "left_end", "exact_at"]
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
@@ -129,7 +186,7 @@ def _stretches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), pa.array(words, pa.binary())], [*names, "words"])
 
     rows = sides.join(docs.select("doc_id", "text"), "doc_id")
-    return map_batches(rows, cut, "first_doc long, other_doc long, side int, left_end int, words binary")
+    return map_batches(rows, cut, "first_doc long, other_doc long, side int, left_end long, exact_at long, words binary")
 
 
 def _compared(docs: DataFrame, pairs: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -142,59 +199,69 @@ def _compared(docs: DataFrame, pairs: DataFrame, width: int, similarity: float)
             for start in range(0, batch.num_rows, 256):
                 for r in batch.slice(start, 256).to_pylist():
                     if found := shared_passage(r["a_words"], r["b_words"], width, similarity):
-                        n_words = found[3] - found[2] + SHINGLE
-                        rows.append((r["first_doc"], r["other_doc"], r["a_left"] + found[0], r["b_left"] + found[2], n_words))
+                        place = r["a_left"] + found[0], r["b_left"] + found[2], found[3] - found[2] + SHINGLE
+                    elif r["a_exact"] is not None:
+                        place = r["a_exact"], r["b_exact"], width + SHINGLE - 1
+                    else:
+                        continue
+                    rows.append((r["first_doc"], r["other_doc"], *place))
             columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    stretches = _stretches(docs, pairs)
-    side = {
-        n: F.max(F.when(F.col("side") == i, F.col(c))).alias(n)
-        for n, i, c in (("a_words", 0, "words"), ("b_words", 1, "words"), ("a_left", 0, "left_end"), ("b_left", 1, "left_end"))
-    }
-    both = stretches.groupBy("first_doc", "other_doc").agg(*side.values())
+    side = [
+        F.max(F.when(F.col("side") == number, F.col(column))).alias(f"{name}_{short}")
+        for number, name in enumerate("ab")
+        for short, column in (("words", "words"), ("left", "left_end"), ("exact", "exact_at"))
+    ]
+    both = _stretches(docs, pairs).groupBy("first_doc", "other_doc").agg(*side)
     return map_batches(both, compare, "first_doc long, other_doc long, first_word long, other_word long, n_words long")
 
 
-def passage_links(
-    docs: DataFrame, words: int = PASSAGE_WORDS, similarity: float = SIMILARITY, enough: int = ENOUGH_HASHES
-) -> DataFrame:
+def _copies(docs: DataFrame) -> DataFrame:
+    """``first_doc, doc_id`` of every document whose whole text an earlier one has."""
+    digests = docs.where("text IS NOT NULL").select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    return digests.join(firsts.where("first_doc < last_doc"), "digest").where("doc_id > first_doc").select("first_doc", "doc_id")
+
+
+def passage_links(docs: DataFrame, words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs of documents that share a passage of at least ``words`` words, and where it lies in each.
 
     Of documents that share one passage, each is linked to the first, so the
-    links connect all of them without listing every pair.
+    links connect all of them without listing every pair.  Exact repeats are
+    always linked.  A near repeat is missed when no two of the hash functions
+    agree on it, or when every key it has also belongs to an earlier, unlike text.
     """
     width = words - SHINGLE + 1
-    left = written(_windows(docs, width), "windows")
-    found = []
-    while True:
-        groups = left.groupBy("hash").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        shared = written(groups.where("first_doc < last_doc").select("hash", "first_doc"), "shared-hashes")
-        members = written(left.join(shared, "hash"), "window-groups")
-        own = members.where("doc_id = first_doc").groupBy("hash").agg(
-            F.min("left_end").alias("first_left"), F.max("right_end").alias("first_right")
-        )
-        links = members.where("doc_id <> first_doc").join(own, "hash")
-        pairs = links.groupBy("first_doc", F.col("doc_id").alias("other_doc")).agg(
-            F.expr("bit_or(shiftleft(1, int(hash & 3)))").alias("functions"),
-            F.min("first_left").alias("first_left"),
-            F.max("first_right").alias("first_right"),
-            F.min("left_end").alias("other_left"),
-            F.max("right_end").alias("other_right"),
-        )
-        pairs = written(pairs.where(F.bit_count("functions") >= enough), "passage-pairs")
-        if pairs.isEmpty():
-            break
-        found.append(written(_compared(docs, pairs, width, similarity), "passages"))
-        matched = found[-1].select("first_doc", F.col("other_doc").alias("doc_id"))
-        left = written(
-            members.where("doc_id <> first_doc")
-            .join(matched, ["first_doc", "doc_id"], "left_anti")
-            .select("hash", "doc_id", "left_end", "right_end"),
-            "windows-left",
-        )
-    empty = docs.sparkSession.createDataFrame([], "first_doc long, other_doc long, first_word long, other_word long, n_words long")
-    return reduce(DataFrame.unionByName, found, empty)
+    signs = written(_signatures(docs, width), "passage-signatures")
+    copies = written(_copies(docs), "passage-copies")
+    whole = signs.select("doc_id", "n_words").distinct().join(copies, "doc_id")
+    zero = F.lit(0).cast("long")
+    whole = whole.select("first_doc", F.col("doc_id").alias("other_doc"), zero.alias("first_word"), zero.alias("other_word"), "n_words")
+
+    own = signs.select("hash", "doc_id").join(copies, "doc_id", "left_anti")
+    shared = own.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    known = own.join(shared.select("hash"), "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
+    stretches = written(_shared_stretches(docs, written(known, "shared-signatures"), width), "shared-stretches")
+
+    firsts = stretches.groupBy("key").agg(
+        F.min("doc_id").alias("first_doc"),
+        F.max("doc_id").alias("last_doc"),
+        F.min_by("left_end", "doc_id").alias("first_left"),
+        F.min_by("right_end", "doc_id").alias("first_right"),
+    )
+    links = stretches.join(firsts.where("first_doc < last_doc"), "key").where("doc_id > first_doc")
+    exact_left = F.when(F.col("exact"), F.col("first_left"))
+    pairs = links.groupBy("first_doc", F.col("doc_id").alias("other_doc")).agg(
+        F.min("first_left").alias("first_left"),
+        F.max("first_right").alias("first_right"),
+        F.min("left_end").alias("other_left"),
+        F.max("right_end").alias("other_right"),
+        F.min(exact_left).alias("first_exact"),
+        F.min_by("left_end", exact_left).alias("other_exact"),
+    )
+    pairs = written(pairs, "passage-pairs")
+    return _compared(docs, pairs, width, similarity).unionByName(whole)
 
 
 def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:

@@ -261,5 +261,15 @@ def test_repeated_passages_link_their_documents(spark):
     assert (rows[9].first_word, rows[9].n_words) == (70, 60)
 
 
+def test_passages_behind_a_common_line_are_found(spark):
+    line, one, other = prose(1, 40), prose(2, 30), prose(3, 30)
+    texts = [f"{prose(10 + i, 60)} {line} {prose(500 + i, 60)}" for i in range(60)]
+    for first, second, passage in ((20, 41, one), (33, 58, other)):
+        for i in (first, second):
+            texts[i] = f"{prose(10 + i, 60)} {line} {passage} {prose(500 + i, 60)}"
+    rows = {r.doc_id: r.class_id for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert {i: rows[i] for i in (20, 41, 33, 58)} == {20: 20, 41: 20, 33: 33, 58: 33}
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert read_tokenizer("word_bpe_49k.json", os.environ["TOKENIZER_DIR"]).startswith("{")
