@@ -31,16 +31,17 @@ SHINGLE = 5
 PASSAGE_WORDS = 50
 HASHES = 4
 SIMILARITY = 0.8
+LONG_SPAN = 4096
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
-def run_hashes(words: list[bytes], length: int = SHINGLE) -> np.ndarray:
-    """One hash per run of ``length`` words, in order; none for fewer words."""
-    if len(words) < length:
+def shingle_hashes(words: list[bytes]) -> np.ndarray:
+    """One hash per run of five words, in order; none for fewer words."""
+    if len(words) < SHINGLE:
         return np.zeros(0, np.uint64)
     line = b" ".join(words)
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    last = ends[length - 1 :].tolist()
+    last = ends[SHINGLE - 1 :].tolist()
     first = [0, *(ends[: len(last) - 1] + 1).tolist()]
     digest = xxhash.xxh64_intdigest
     return np.fromiter((digest(line[a:b]) for a, b in zip(first, last)), np.uint64, len(last))
@@ -49,60 +50,63 @@ def run_hashes(words: list[bytes], length: int = SHINGLE) -> np.ndarray:
 def compact_windows(hashes: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
     """Nodes of the Cartesian tree that span at least ``width`` tokens: place of the smallest, left and right end.
 
-    Of equal hashes the middle one is taken, so a text that repeats one word has a shallow tree.
+    In long spans the middle one of equal hashes is taken, so a text that repeats one word has a shallow tree.
     """
     open_spans = [(0, len(hashes))]
     while open_spans:
         left, end = open_spans.pop()
         if end - left >= width:
             span = hashes[left:end]
-            smallest = np.flatnonzero(span == span.min())
-            at = left + int(smallest[len(smallest) // 2])
+            at = int(span.argmin())
+            if len(span) > LONG_SPAN:
+                same = np.flatnonzero(span == span[at])
+                at = int(same[len(same) // 2])
+            at += left
             yield at, left, end - 1
             open_spans += [(left, at), (at + 1, end)]
 
 
-def signatures(tokens: np.ndarray, width: int) -> np.ndarray:
-    """For each hash function a row with the signature of every stretch of ``width`` tokens.
+def signatures(tokens: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
+    """The signature of every compact window, with the first and last stretch of ``width`` tokens that has it.
 
-    The last two bits of a signature name its function.
+    The last two bits of a signature name its hash function.
     """
-    found = np.zeros((HASHES, max(0, len(tokens) - width + 1)), np.int64)
-    for function in range(HASHES):
+    for function in range(HASHES if len(tokens) >= width else 0):
         mixed = (tokens ^ (tokens >> np.uint64(31))) * MIXERS[function]
         for at, left, right in compact_windows(mixed, width):
-            first, last = max(left, at - width + 1), min(at, right - width + 1)
-            found[function, first : last + 1] = (int(mixed[at]) >> 3 << 2) + function
-    return found
+            yield (int(mixed[at]) >> 3 << 2) + function, max(left, at - width + 1), min(at, right - width + 1)
 
 
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
-    """``hash, doc_id, n_words``: every signature of every text once."""
+    """``hash, doc_id, first, last, n_words``: the signatures of every text."""
+    names = ["hash", "first", "last", "doc_id", "n_words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, texts in text_rows(batch):
-                hashes, owners, sizes = [np.zeros(0, np.int64)], [], []
+                rows, owners, sizes = [], [], []
                 for key, text in zip(keys, texts):
                     words = words_of(text.lower()) if text else []
-                    own = np.unique(signatures(run_hashes(words), width))
-                    hashes.append(own)
-                    owners += [key] * len(own)
-                    sizes += [len(words)] * len(own)
-                columns = [pa.array(np.concatenate(hashes)), pa.array(owners, pa.int64()), pa.array(sizes, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["hash", "doc_id", "n_words"])
+                    rows += signatures(shingle_hashes(words), width)
+                    owners += [key] * (len(rows) - len(owners))
+                    sizes += [len(words)] * (len(rows) - len(sizes))
+                columns = [*zip(*rows)] if rows else [()] * 3
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (*columns, owners, sizes)], names)
 
-    return map_batches(docs.select("doc_id", "text"), run, "hash long, doc_id long, n_words long")
+    return map_batches(docs.select("doc_id", "text"), run, "hash long, first long, last long, doc_id long, n_words long")
 
 
-def shared_stretches(words: list[bytes], known: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+def shared_stretches(words: list[bytes], windows: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Keys by which a text may share a passage, with the first and last token each stands for, and if it is exact.
 
-    ``known`` holds the signatures of the text that other texts have too.
+    ``windows`` holds a row of signature, first and last stretch for every
+    signature that another text has too.
     """
-    tokens = run_hashes(words)
-    signs = signatures(tokens, width)
-    hits = np.isin(signs, known)
+    n_tokens = len(words) - SHINGLE + 1
+    signs = np.full((HASHES, n_tokens - width + 1), -1, np.int64)
+    for sign, first, last in windows.tolist():
+        signs[sign & 3, first : last + 1] = sign
+    hits = signs >= 0
     for one, other in combinations(range(HASHES), 2):
         starts = np.flatnonzero(hits[one] & hits[other])
         both = signs[one, starts].astype(np.uint64) * MIXERS[0] + signs[other, starts].astype(np.uint64)
@@ -111,11 +115,15 @@ def shared_stretches(words: list[bytes], known: np.ndarray, width: int) -> Itera
         keys, at = np.unique(both[begins], return_index=True)
         # Around an edit the signatures differ, so a near passage may reach a little further.
         first = np.maximum(starts[begins[at]] - width // 2, 0)
-        last = np.minimum(starts[ends[at]] + width - 1 + width // 2, len(tokens) - 1)
+        last = np.minimum(starts[ends[at]] + width - 1 + width // 2, n_tokens - 1)
         yield keys, first, last, np.zeros(len(keys), bool)
     starts = np.flatnonzero(hits.all(axis=0))
     if len(starts):
-        keys, at = np.unique(run_hashes(words, width + SHINGLE - 1)[starts], return_index=True)
+        length = width + SHINGLE - 1
+        line, begins = b" ".join(words), np.r_[0, np.cumsum([len(w) + 1 for w in words])]
+        cuts = zip(begins[starts].tolist(), (begins[starts + length] - 1).tolist())
+        digests = np.fromiter((xxhash.xxh64_intdigest(line[a:b]) for a, b in cuts), np.uint64, len(starts))
+        keys, at = np.unique(digests, return_index=True)
         yield keys, starts[at], starts[at] + width - 1, np.ones(len(keys), bool)
 
 
@@ -128,8 +136,9 @@ def _shared_stretches(docs: DataFrame, known: DataFrame, width: int) -> DataFram
             for start in range(0, batch.num_rows, 64):
                 part = batch.slice(start, 64)
                 ids, texts = next(text_rows(part))
-                for key, text, hashes in zip(ids, texts, part.column("hashes")):
-                    for keys, *place in shared_stretches(words_of(text.lower()), hashes.values.to_numpy(), width):
+                for key, text, windows in zip(ids, texts, part.column("windows")):
+                    rows = np.stack([c.to_numpy() for c in windows.values.flatten()], axis=1)
+                    for keys, *place in shared_stretches(words_of(text.lower()), rows, width):
                         columns = [keys.view(np.int64), np.full(len(keys), key, np.int64), *place]
                         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
@@ -152,7 +161,7 @@ def shared_passage(one: bytes, other: bytes, width: int, similarity: float) -> t
     Both sides have at least ``width`` tokens, and the Jaccard similarity of
     their sets of tokens is at least ``similarity``.
     """
-    a, b = run_hashes(words_of(one)), run_hashes(words_of(other))
+    a, b = shingle_hashes(words_of(one)), shingle_hashes(words_of(other))
     share = 2 * similarity / (1 + similarity)  # of each side, when both are equally long
     b_first, b_last = _longest_stretch(np.isin(b, a), share)
     inside = b[b_first : b_last + 1]
@@ -239,9 +248,9 @@ def passage_links(docs: DataFrame, words: int = PASSAGE_WORDS, similarity: float
     zero = F.lit(0).cast("long")
     whole = whole.select("first_doc", F.col("doc_id").alias("other_doc"), zero.alias("first_word"), zero.alias("other_word"), "n_words")
 
-    own = signs.select("hash", "doc_id").join(copies, "doc_id", "left_anti")
+    own = signs.drop("n_words").join(copies, "doc_id", "left_anti")
     shared = own.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    known = own.join(shared.select("hash"), "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
+    known = own.join(shared.select("hash"), "hash").groupBy("doc_id").agg(F.collect_list(F.struct("hash", "first", "last")).alias("windows"))
     stretches = written(_shared_stretches(docs, written(known, "shared-signatures"), width), "shared-stretches")
 
     firsts = stretches.groupBy("key").agg(
