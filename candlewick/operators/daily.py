@@ -1,10 +1,10 @@
 """Roll minute bars up to daily (or weekly, monthly, 15-minute) OHLCV bars.
 
-Plan shape: the aggregate is a partial (map-side) hash aggregate keyed by
+Plan shape: the aggregate is a partial (map-side) aggregate keyed by
 ``(symbol, period)`` followed by one shuffle, so a symbol that holds a large
 share of all lines is collapsed to one row per day inside each input task
 before anything moves.  ``min_by``/``max_by`` on the bar time pick the open
-and the close without any sort, and keep a NULL price rather than skipping
+and the close, and keep a NULL price rather than skipping
 it.  The previous close is one ``lag`` over a window partitioned by symbol,
 whose rows are the few thousand trading days of one symbol, never its bars.
 """
@@ -33,8 +33,7 @@ def first_last_keys(bars: DataFrame) -> tuple[Column, Column]:
     The open is the bar with the earliest datetime and the close the bar with
     the latest.  Among bars sharing that datetime the most recently received
     line wins, since a later line for the same minute is a revision.  Bars
-    that still tie prefer a non-null price, then the smaller open or the
-    larger close, so the pick never depends on the order rows arrive in.
+    that still tie prefer the largest price, NULL lowest, so the pick never depends on the order rows arrive in.
     """
     o, c = F.col("open"), F.col("close")
     if "received_at" in bars.columns:
@@ -42,7 +41,7 @@ def first_last_keys(bars: DataFrame) -> tuple[Column, Column]:
     else:
         received_us = F.lit(0).cast("bigint")
     return (
-        F.struct(F.col("datetime").alias("t"), (-received_us).alias("r"), o.isNull().alias("n"), o.alias("v")),
+        F.struct(F.col("datetime").alias("t"), (-received_us).alias("r"), o.isNull().alias("n"), (-o).alias("v")),
         F.struct(F.col("datetime").alias("t"), received_us.alias("r"), c.isNotNull().alias("n"), c.alias("v")),
     )
 
@@ -123,7 +122,7 @@ DAILY_SUMMARY_SQL = f"""
 WITH bars AS ({PARSED_BARS_SQL}),
 d AS (
   SELECT symbol, date,
-         arg_min_null(open, (datetime, -epoch_us(received_at), open IS NULL, open)) AS open, max(high) AS high, min(low) AS low,
+         arg_min_null(open, (datetime, -epoch_us(received_at), open IS NULL, -open)) AS open, max(high) AS high, min(low) AS low,
          arg_max_null(close, (datetime, epoch_us(received_at), close IS NOT NULL, close)) AS close, sum(volume) AS volume
   FROM bars WHERE datetime IS NOT NULL GROUP BY symbol, date
 )
@@ -140,7 +139,7 @@ def _period_sql(unit: str) -> str:
 WITH bars AS ({PARSED_BARS_SQL}),
 d AS (
   SELECT symbol, CAST(date_trunc('{unit}', date) AS DATE) AS period_start,
-         arg_min_null(open, (datetime, -epoch_us(received_at), open IS NULL, open)) AS open, max(high) AS high, min(low) AS low,
+         arg_min_null(open, (datetime, -epoch_us(received_at), open IS NULL, -open)) AS open, max(high) AS high, min(low) AS low,
          arg_max_null(close, (datetime, epoch_us(received_at), close IS NOT NULL, close)) AS close, sum(volume) AS volume
   FROM bars WHERE datetime IS NOT NULL GROUP BY 1, 2
 )
@@ -158,7 +157,7 @@ MONTHLY_SUMMARY_SQL = _period_sql("month")
 INTRADAY_15M_SQL = f"""
 WITH bars AS ({PARSED_BARS_SQL})
 SELECT symbol, time_bucket(INTERVAL 15 MINUTE, datetime) AS bucket_start,
-       arg_min_null(open, (datetime, -epoch_us(received_at), open IS NULL, open)) AS open, max(high) AS high, min(low) AS low,
+       arg_min_null(open, (datetime, -epoch_us(received_at), open IS NULL, -open)) AS open, max(high) AS high, min(low) AS low,
        arg_max_null(close, (datetime, epoch_us(received_at), close IS NOT NULL, close)) AS close, sum(volume) AS volume, count(*) AS bars
 FROM bars WHERE datetime IS NOT NULL GROUP BY 1, 2
 """

@@ -8,7 +8,7 @@ No operator collects a group into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.parsing import parse_bar_time, parse_decimal
@@ -52,6 +52,20 @@ def clean_bar_lines(raw: DataFrame) -> DataFrame:
     return with_quarantine_reason(raw).where(F.col("reason").isNull()).drop("reason")
 
 
+def write_lines_apart(raw: DataFrame, path: str) -> None:
+    """Write every line of a bar file once, unusable and usable ones in folders of their own."""
+    lines = with_quarantine_reason(raw).withColumn("usable", F.col("reason").isNull())
+    lines.write.mode("overwrite").partitionBy("usable").parquet(path)
+
+
+def read_lines(spark: SparkSession, path: str, usable: bool) -> DataFrame:
+    """The usable or the unusable lines that :func:`write_lines_apart` stored."""
+    schema = "file_name string, date string, open string, high string, low string, close string, volume string, "
+    lines = spark.read.schema(schema + "received_at timestamp_ntz, reason string, usable boolean").parquet(path)
+    lines = lines.where(F.col("usable") == usable).drop("usable")
+    return lines.drop("reason") if usable else lines
+
+
 def duplicate_bar_report(bars: DataFrame) -> DataFrame:
     """Symbol-minute keys held by more than one line: copies, distinct variants, exact flag.
 

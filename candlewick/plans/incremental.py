@@ -3,9 +3,9 @@
 Store layout below one folder:
 
 ``bars``
-    Typed bars partitioned by the month of the bar date, append-only.  Its own high-water
-    mark is the largest ``received_at`` it holds, so appending again after a
-    stop never adds a line twice.
+    Typed bars partitioned by batch and month of the bar date.  ``bars_batches``
+    names the finished batches and the largest ``received_at`` of each.  A batch
+    that stopped half way is not read, and the next one takes its place.
 ``daily_summary``, ``moving_average``, ``rsi``, ``bollinger_bands``, ``atr``, ``obv``, ``indicators``
     Results partitioned by a hash bucket of the symbol.  A refresh rewrites
     only the buckets of symbols that received lines.
@@ -46,8 +46,10 @@ _EPOCH = datetime(1970, 1, 1)
 
 # -- typed bar store ----------------------------------------------------------
 
-MONTH = "month"
-BAR_STORE_SCHEMA = T.StructType([*BAR_SCHEMA.fields, T.StructField(MONTH, T.DateType())])
+BATCH, MONTH = "batch", "month"
+MONTH_SCHEMA = T.StructType([*BAR_SCHEMA.fields, T.StructField(MONTH, T.DateType())])
+BAR_STORE_SCHEMA = T.StructType([*BAR_SCHEMA.fields, T.StructField(BATCH, T.IntegerType()), T.StructField(MONTH, T.DateType())])
+BATCHES_SCHEMA = "batch int, received_until timestamp_ntz"
 
 
 def bar_month(date_col: str = "date"):
@@ -55,15 +57,18 @@ def bar_month(date_col: str = "date"):
 
 
 def read_bar_store(spark: SparkSession, path: str, with_month: bool = False) -> DataFrame:
-    df = spark.read.schema(BAR_STORE_SCHEMA).parquet(path)
-    return df if with_month else df.select(*BAR_COLUMNS)
+    finished, _ = finished_batches(spark, path)
+    df = spark.read.schema(BAR_STORE_SCHEMA).parquet(path).where(F.col(BATCH) <= finished)
+    return df.select(*BAR_COLUMNS, *([MONTH] if with_month else []))
 
 
-def bar_store_watermark(spark: SparkSession, path: str):
-    """Largest ``received_at`` in the bar store, or None for a missing store."""
-    if not store.table_complete(spark, path):
-        return None
-    return read_bar_store(spark, path).agg(F.max("received_at")).first()[0]
+def finished_batches(spark: SparkSession, path: str) -> tuple[int, datetime | None]:
+    """Number of the last finished batch (0 without one) and the largest ``received_at`` stored."""
+    batches = f"{path}_batches"
+    if not store.table_complete(spark, batches):
+        return 0, None
+    last = spark.read.schema(BATCHES_SCHEMA).parquet(batches).agg(F.max(BATCH), F.max("received_until")).first()
+    return last[0] or 0, last[1]
 
 
 def received_between(raw: DataFrame, after=None, until=None) -> DataFrame:
@@ -77,18 +82,20 @@ def received_between(raw: DataFrame, after=None, until=None) -> DataFrame:
 
 
 def extend_bar_store(spark: SparkSession, raw: DataFrame, path: str, until=None) -> int:
-    """Append parsed lines received after the store's high-water mark (and up to ``until``).
+    """Add parsed lines received after the last finished batch (and up to ``until``).
 
-    Returns the number of lines appended.  The new lines are materialised
-    once, so counting them and writing them read the source only once.
+    Returns the number of lines added.  Lines are written once, gathered by
+    month, where a large month is split over several tasks.
     """
-    after = bar_store_watermark(spark, path)
-    rows = cut_lineage(parse_minute_bars(received_between(raw, after, until)).withColumn(MONTH, bar_month()))
-    n = rows.count()
-    if n or after is None:
-        # One open file per task at a time: rows are grouped by month inside each task.
-        rows.sortWithinPartitions(MONTH).write.mode("append").partitionBy(MONTH).parquet(path)
-    return n
+    finished, after = finished_batches(spark, path)
+    batch = f"{path}/{BATCH}={finished + 1}"
+    rows = parse_minute_bars(received_between(raw, after, until)).withColumn(MONTH, bar_month())
+    rows.hint("rebalance", F.col(MONTH)).write.mode("overwrite").partitionBy(MONTH).parquet(batch)
+    added, last = spark.read.schema(MONTH_SCHEMA).parquet(batch).agg(F.count(F.lit(1)), F.max("received_at")).first()
+    if added:
+        done = spark.createDataFrame([(finished + 1, last)], BATCHES_SCHEMA)
+        done.coalesce(1).write.mode("append").parquet(f"{path}_batches")
+    return added
 
 
 def approx_received_quantile(raw: DataFrame, q: float = 0.9):
@@ -122,7 +129,7 @@ def _publish_buckets(wide: DataFrame, target: str, full: bool) -> None:
         if full:
             store.replace_table(df, f"{target}/{table}", bucketed=True)
         else:
-            store.replace_buckets(df, f"{target}/{table}", materialize=False)
+            store.replace_buckets(df, f"{target}/{table}")
 
 
 def registered(spark: SparkSession, target: str, registry: DataFrame | None) -> DataFrame:
@@ -145,6 +152,8 @@ def initial_run(spark: SparkSession, raw: DataFrame, registry: DataFrame, target
 def refresh(spark: SparkSession, raw: DataFrame, target: str) -> int:
     """Apply lines received after the stored progress mark; returns the lines applied."""
     done = read_progress(spark, target)
+    for table in (INDICATORS, *RESULT_TABLES):
+        store.open_for_update(spark, f"{target}/{table}")
     extend_bar_store(spark, raw, f"{target}/{BARS}")
     new = cut_lineage(parse_minute_bars(received_between(raw, done)).select("symbol", "datetime", "date", "received_at"))
     if new.isEmpty():
@@ -191,6 +200,7 @@ def upsert_daily_summary(spark: SparkSession, path: str, recomputed: DataFrame)
     key is deleted.  Only buckets holding a changed or new key are rewritten.
     Returns the changed and new rows.
     """
+    store.open_for_update(spark, path)
     stored = store.read_table(spark, path).drop(store.BUCKET).withColumn("_stored", F.lit(True))
     value_cols = [c for c in d.DAILY_COLUMNS if c not in ("symbol", "date")]
     joined = recomputed.alias("n").join(stored.alias("o"), ["symbol", "date"], "left")

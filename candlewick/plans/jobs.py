@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators import approx as ap
+from candlewick.operators import backtest
+from candlewick.operators import companies as co
 from candlewick.operators import constituents as cons
 from candlewick.operators import daily as d
 from candlewick.operators import files as fl
@@ -141,9 +143,12 @@ def instrument_list_load(spark: SparkSession, tables: str, list_date=None) -> Da
     return ins.constituent_snapshot(lists(spark, tables), list_date)
 
 
-def instrument_merge(spark: SparkSession, tables: str) -> DataFrame:
-    """The registry after replaying every constituent list in order."""
-    return ins.merge_instruments(registry(spark, tables), lists(spark, tables))
+def instrument_merge(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Replay every constituent list in order and store the registry at ``target`` in place of an older one."""
+    target = target or scratch_path(spark, "registry")
+    known = store.read_table(spark, target) if store.open_for_update(spark, target) else registry(spark, tables)
+    store.replace_safely(ins.merge_instruments(known, lists(spark, tables)), target)
+    return store.read_table(spark, target)
 
 
 def instrument_conflict_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -186,14 +191,21 @@ def bar_file_discovery(spark: SparkSession, tables: str) -> DataFrame:
     return fl.bar_file_discovery(t.read_table(spark, tables, t.BAR_FILES))
 
 
-def bar_header_validation(spark: SparkSession, tables: str) -> DataFrame:
-    return fl.bar_header_validation(t.read_table(spark, tables, t.BAR_FILES))
+def bar_header_validation(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Report every bar file's header; the daily summary of valid files alone is stored at ``target``."""
+    report = fl.bar_header_validation(t.read_table(spark, tables, t.BAR_FILES))
+    valid = fl.lines_of_valid_files(raw_lines(spark, tables), report)
+    store.replace_table(d.daily_summary(parse_minute_bars(valid)), target or scratch_path(spark, "valid_files_daily"))
+    return report
 
 
 # -- data quality -----------------------------------------------------------
 
-def bar_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    return q.bar_quarantine(raw_lines(spark, tables))
+def bar_quarantine(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Store unusable and usable lines apart at ``target``, in one pass; returns the unusable ones."""
+    target = target or scratch_path(spark, "bar_lines")
+    q.write_lines_apart(raw_lines(spark, tables), target)
+    return q.read_lines(spark, target, usable=False)
 
 
 def duplicate_bar_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -269,6 +281,31 @@ def sector_moving_average(spark: SparkSession, tables: str) -> DataFrame:
     return sec.sector_moving_average(daily_rows(spark, tables), registry(spark, tables))
 
 
+# -- companies and trading rules ----------------------------------------------
+
+def index_level(spark: SparkSession, tables: str) -> DataFrame:
+    """Capitalisation-weighted level of the index on every trading date."""
+    return co.index_level(daily_rows(spark, tables), lists(spark, tables), t.read_table(spark, tables, t.SHARE_COUNTS))
+
+
+def company_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily summary and indicators per company, across changes of its symbol."""
+    return co.company_history(parsed_bars(spark, tables), lists(spark, tables))
+
+
+def symbol_risk_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Growth, volatility, drawdown and beta of every symbol; daily rows are stored once for both uses."""
+    path = scratch_path(spark, "risk_daily")
+    store.replace_table(daily_rows(spark, tables), path)
+    daily = store.read_table(spark, path)
+    return co.risk_report(daily, co.index_level(daily, lists(spark, tables), t.read_table(spark, tables, t.SHARE_COUNTS)))
+
+
+def moving_average_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Trades that follow the moving average, with their returns."""
+    return backtest.moving_average_trades(ind.all_indicators(daily_rows(spark, tables)))
+
+
 # -- approximate aggregates ---------------------------------------------------
 
 def approx_active_symbols_daily(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from candlewick.operators import daily as d
 from candlewick.operators import indicators as ind
 from candlewick.operators import instruments as ins
-from candlewick.session import cut_lineage
 from candlewick.sources import store
 from candlewick.sources import tables as t
 from candlewick.sources.bars import parse_minute_bars
@@ -61,8 +60,11 @@ def result_projection(wide: DataFrame, table: str) -> DataFrame:
 def publish(wide: DataFrame, target: str) -> dict[str, int]:
     """Write the six result tables from the wide rows, replacing earlier contents.
 
-    Returns the rows written per table, observed during the writes.
+    The wide rows are stored first, so they are computed once.  Returns the
+    rows written per table, observed during the writes.
     """
+    store.replace_table(wide, f"{target}/{WIDE_TABLE}")
+    wide = store.read_table(wide.sparkSession, f"{target}/{WIDE_TABLE}")
     counts = {}
     for table in RESULT_TABLES:
         obs = Observation(f"publish_{table}")
@@ -95,7 +97,7 @@ class AnalyticsRun:
     def registry_source(self) -> DataFrame:
         """The registry to merge into: the store's if a run committed one, else the input table."""
         path = f"{self.target}/{REGISTRY_TABLE}"
-        if store.table_complete(self.spark, path):
+        if store.open_for_update(self.spark, path):
             return store.read_table(self.spark, path)
         return t.read_table(self.spark, self.tables, t.STOCK_REGISTRY)
 
@@ -106,10 +108,9 @@ class AnalyticsRun:
         lists_obs = Observation("constituent_rows")
         lists = lists.observe(lists_obs, F.count(F.lit(1)).alias("rows"))
 
-        # The merged registry is materialised before it replaces the stored one it was read from.
-        registry = cut_lineage(ins.merge_instruments(self.registry_source(), lists))
+        registry = ins.merge_instruments(self.registry_source(), lists)
         reg_obs = Observation("registry")
-        store.replace_table(registry.observe(reg_obs, F.count(F.lit(1)).alias("rows")), f"{self.target}/{REGISTRY_TABLE}")
+        store.replace_safely(registry.observe(reg_obs, F.count(F.lit(1)).alias("rows")), f"{self.target}/{REGISTRY_TABLE}")
         self.counts["constituent_rows"] = int(lists_obs.get["rows"])
         self.counts["registry"] = int(reg_obs.get["rows"])
         yield REGISTRY_TABLE

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.session import cut_lineage
+from candlewick.session import scratch_path
 
 BUCKET = "bucket"
 DEFAULT_BUCKETS = 16
@@ -35,6 +35,61 @@ def table_complete(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(p))
 
 
+def _note(spark: SparkSession, path: str, text: str | None = None) -> str:
+    """Read the note beside the table at ``path``, or write ``text`` as the new one."""
+    fs, p = _fs_path(spark, f"{path.rstrip('/')}.unfinished")
+    io = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils
+    if text is not None:
+        out = fs.create(p, True)
+        out.write(bytearray(text.encode()))
+        out.close()
+        return text
+    if not fs.exists(p):
+        return ""
+    size = fs.getFileStatus(p).getLen()
+    source = fs.open(p)
+    try:
+        return bytes(source.readNBytes(size)).decode()
+    finally:
+        io.closeStream(source)
+
+
+def open_for_update(spark: SparkSession, path: str) -> bool:
+    """Finish a replacement that stopped half way, then tell whether the table has data.
+
+    Jobs that change a table call this before they read it.  A table has one
+    writer at a time; readers need not call it.
+    """
+    if unfinished := _note(spark, path):
+        _overwrite(spark.read.parquet(unfinished), path)
+        _note(spark, path, "")
+    return table_complete(spark, path)
+
+
+def _overwrite(rows: DataFrame, path: str) -> None:
+    """Replace the table, or only the buckets in ``rows`` where it is bucketed."""
+    if BUCKET not in rows.columns:
+        rows.write.mode("overwrite").parquet(path)
+        return
+    writer = rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BUCKET).parquet(path)
+
+
+def replace_safely(df: DataFrame, path: str) -> None:
+    """Replace a table by rows that may come from it, so that a stop at any point loses nothing.
+
+    The new rows are first written whole to the checkpoint folder and noted
+    beside the table.  While the note stands, :func:`open_for_update` repeats
+    the replacement.
+    """
+    spark = df.sparkSession
+    prepared = scratch_path(spark, "replacement")
+    df.write.parquet(prepared)
+    _note(spark, path, prepared)
+    _overwrite(spark.read.schema(df.schema).parquet(prepared), path)
+    _note(spark, path, "")
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -49,26 +104,13 @@ def replace_table(df: DataFrame, path: str, bucketed: bool = False, buckets: int
     writer.parquet(path)
 
 
-def replace_buckets(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS, materialize: bool = True) -> None:
+def replace_buckets(df: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace only the buckets present in ``df`` (all rows of every bucket it touches).
 
-    ``df`` is materialised in the checkpoint folder first, because it is
-    usually derived from the very partitions it replaces; pass
-    ``materialize=False`` when it is not (for instance, already checkpointed).  A
-    table without data is written whole first.
+    ``df`` may be derived from the very buckets it replaces.  A stop half way
+    loses nothing, see :func:`replace_safely`.
     """
-    if not table_complete(df.sparkSession, path):
-        replace_table(cut_lineage(df) if materialize else df, path, bucketed=True, buckets=buckets)
-        return
-    rows = df.withColumn(BUCKET, bucket_of("symbol", buckets))
-    if materialize:
-        rows = cut_lineage(rows)
-    (
-        rows.repartition(BUCKET).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    replace_safely(df.withColumn(BUCKET, bucket_of("symbol", buckets)), path)
 
 
 def partition_values(df: DataFrame, column: str) -> list:

@@ -10,6 +10,7 @@ MINUTE_BARS = "minute_bars"
 CONSTITUENT_LISTS = "constituent_lists"
 STOCK_REGISTRY = "stock_registry"
 BAR_FILES = "bar_files"
+SHARE_COUNTS = "share_counts"
 
 
 def table_path(folder: str, name: str) -> str:
