@@ -14,7 +14,9 @@ from .helpers import assert_same_rows, rows_of
 
 @pytest.fixture(scope="module")
 def raw(spark, data_root):
-    return spark.read.parquet(os.path.join(data_root, "sf0.001", "minute_bars.parquet")).cache()
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "minute_bars.parquet")).cache()
+    yield lines
+    lines.unpersist()
 
 
 def wide(raw):
