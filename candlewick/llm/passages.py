@@ -33,18 +33,25 @@ HASHES = 4
 SIMILARITY = 0.8
 LONG_SPAN = 4096
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+BASE = np.uint64(0x27BB2EE687B0B0FD)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
-def shingle_hashes(words: list[bytes]) -> np.ndarray:
-    """One hash per run of five words, in order; none for fewer words."""
-    if len(words) < SHINGLE:
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """One hash per run of ``length`` words, in order; none for fewer words.
+
+    A rolling polynomial over the words' hashes, so its cost does not depend on ``length``.
+    """
+    if len(hashes) < length:
         return np.zeros(0, np.uint64)
-    line = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    last = ends[SHINGLE - 1 :].tolist()
-    first = [0, *(ends[: len(last) - 1] + 1).tolist()]
-    digest = xxhash.xxh64_intdigest
-    return np.fromiter((digest(line[a:b]) for a, b in zip(first, last)), np.uint64, len(last))
+    powers = np.cumprod(np.full(len(hashes), BASE))
+    sums = np.r_[np.uint64(0), np.cumsum(hashes * powers)]
+    runs = sums[length:] - sums[:-length]
+    return runs * np.cumprod(np.full(len(runs), INVERSE))
 
 
 def compact_windows(hashes: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
@@ -87,7 +94,7 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
                 rows, owners, sizes = [], [], []
                 for key, text in zip(keys, texts):
                     words = words_of(text.lower()) if text else []
-                    rows += signatures(shingle_hashes(words), width)
+                    rows += signatures(run_hashes(word_hashes(words), SHINGLE), width)
                     owners += [key] * (len(rows) - len(owners))
                     sizes += [len(words)] * (len(rows) - len(sizes))
                 columns = [*zip(*rows)] if rows else [()] * 3
@@ -119,11 +126,7 @@ def shared_stretches(words: list[bytes], windows: np.ndarray, width: int) -> Ite
         yield keys, first, last, np.zeros(len(keys), bool)
     starts = np.flatnonzero(hits.all(axis=0))
     if len(starts):
-        length = width + SHINGLE - 1
-        line, begins = b" ".join(words), np.r_[0, np.cumsum([len(w) + 1 for w in words])]
-        cuts = zip(begins[starts].tolist(), (begins[starts + length] - 1).tolist())
-        digests = np.fromiter((xxhash.xxh64_intdigest(line[a:b]) for a, b in cuts), np.uint64, len(starts))
-        keys, at = np.unique(digests, return_index=True)
+        keys, at = np.unique(run_hashes(word_hashes(words), width + SHINGLE - 1)[starts], return_index=True)
         yield keys, starts[at], starts[at] + width - 1, np.ones(len(keys), bool)
 
 
@@ -136,11 +139,13 @@ def _shared_stretches(docs: DataFrame, known: DataFrame, width: int) -> DataFram
             for start in range(0, batch.num_rows, 64):
                 part = batch.slice(start, 64)
                 ids, texts = next(text_rows(part))
+                found = []
                 for key, text, windows in zip(ids, texts, part.column("windows")):
                     rows = np.stack([c.to_numpy() for c in windows.values.flatten()], axis=1)
                     for keys, *place in shared_stretches(words_of(text.lower()), rows, width):
-                        columns = [keys.view(np.int64), np.full(len(keys), key, np.int64), *place]
-                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+                        found.append((keys.view(np.int64), np.full(len(keys), key, np.int64), *place))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
 
     rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(known, "doc_id")
     return map_batches(rows, run, "key long, doc_id long, left_end long, right_end long, exact boolean")
@@ -161,7 +166,7 @@ def shared_passage(one: bytes, other: bytes, width: int, similarity: float) -> t
     Both sides have at least ``width`` tokens, and the Jaccard similarity of
     their sets of tokens is at least ``similarity``.
     """
-    a, b = shingle_hashes(words_of(one)), shingle_hashes(words_of(other))
+    a, b = (run_hashes(word_hashes(words_of(text)), SHINGLE) for text in (one, other))
     share = 2 * similarity / (1 + similarity)  # of each side, when both are equally long
     b_first, b_last = _longest_stretch(np.isin(b, a), share)
     inside = b[b_first : b_last + 1]
