@@ -273,3 +273,12 @@ def test_passages_behind_a_common_line_are_found(spark):
 
 def test_tokenizer_folder_is_a_parameter():
     assert read_tokenizer("word_bpe_49k.json", os.environ["TOKENIZER_DIR"]).startswith("{")
+
+
+def test_runs_of_words_hash_alike_only_when_equal():
+    words = [w.encode() for w in random.Random(5).choices(["a", "b", "ab"], k=400)]
+    for length in (1, 5, 50, 400, 401):
+        runs = [tuple(words[i : i + length]) for i in range(len(words) - length + 1)]
+        hashes = passages.run_hashes(passages.word_hashes(words), length).tolist()
+        assert len(hashes) == len(runs)
+        assert len(set(zip(runs, hashes))) == len(set(runs)) == len(set(hashes))
