@@ -1,22 +1,20 @@
-"""Find passages that documents share, whole or nearly, by compact windows.
-
-The tokens of a text are its five-word shingles.  Under one hash function every
-stretch of tokens has a smallest hash, and the Cartesian tree over the hashes
-groups the stretches that have theirs at the same place: a compact window of the
-text.  A passage of just the required length thus has one signature per function.
-
-Texts that share a passage have equal signatures around it.  First the signatures
-found in one text only are set aside.  What is left of a text is cut where windows
-of two functions overlap, and texts with the same two signatures are linked to the
-first of them and compared.  Where all functions have shared signatures, the words
-themselves are the key, so an exact repeat is always found, however many texts
-contain parts of it such as a common line.
+"""Find passages that documents share, whole or nearly.
+
+The tokens of a text are its five-word shingles.  Nearly equal passages have some
+23 words in a row in common.  So among the hashes of all runs of 16 words, they also
+share the smallest of eight neighbours there, a key of the text.  Texts without a key
+in common with another are set aside first.  Around the keys that are left, all tokens
+are looked up in the other texts, and a text stays a candidate only where enough of
+its tokens occur elsewhere; a common line shorter than a passage does not suffice.
+
+Candidates with a key in common are compared with the first of them.  Those that
+are not connected by that are compared with each other, so an unlike first text
+hides no pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import combinations
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +27,10 @@ from candlewick.llm.components import components
 
 SHINGLE = 5
 PASSAGE_WORDS = 50
-HASHES = 4
+RUN = 16
+NEIGHBOURS = 8
 SIMILARITY = 0.8
-LONG_SPAN = 4096
-MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 BASE = np.uint64(0x27BB2EE687B0B0FD)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -54,85 +52,50 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return runs * np.cumprod(np.full(len(runs), INVERSE))
 
 
-def compact_windows(hashes: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
-    """Nodes of the Cartesian tree that span at least ``width`` tokens: place of the smallest, left and right end.
+def tokens_and_runs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle of a text in lower case, and of every run of ``RUN`` words, in order."""
+    hashes = word_hashes(words_of(text.lower()))
+    tokens, runs = (run_hashes(hashes, length) for length in (SHINGLE, RUN))
+    return tokens.view(np.int64), ((runs ^ (runs >> np.uint64(31))) * MIXER).view(np.int64)
 
-    In long spans the middle one of equal hashes is taken, so a text that repeats one word has a shallow tree.
-    """
-    open_spans = [(0, len(hashes))]
-    while open_spans:
-        left, end = open_spans.pop()
-        if end - left >= width:
-            span = hashes[left:end]
-            at = int(span.argmin())
-            if len(span) > LONG_SPAN:
-                same = np.flatnonzero(span == span[at])
-                at = int(same[len(same) // 2])
-            at += left
-            yield at, left, end - 1
-            open_spans += [(left, at), (at + 1, end)]
-
-
-def signatures(tokens: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
-    """The signature of every compact window, with the first and last stretch of ``width`` tokens that has it.
-
-    The last two bits of a signature name its hash function.
-    """
-    for function in range(HASHES if len(tokens) >= width else 0):
-        mixed = (tokens ^ (tokens >> np.uint64(31))) * MIXERS[function]
-        for at, left, right in compact_windows(mixed, width):
-            yield (int(mixed[at]) >> 3 << 2) + function, max(left, at - width + 1), min(at, right - width + 1)
+
+def smallest_neighbours(runs: np.ndarray) -> np.ndarray:
+    """The keys of a text: the smallest of every ``NEIGHBOURS`` hashes in a row, each value once."""
+    low, span = runs, 1
+    while span < NEIGHBOURS:
+        low, span = np.minimum(low[:-span], low[span:]), 2 * span
+    return np.unique(low)
 
 
-def _signatures(docs: DataFrame, width: int) -> DataFrame:
-    """``hash, doc_id, first, last, n_words``: the signatures of every text."""
-    names = ["hash", "first", "last", "doc_id", "n_words"]
+def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
+    """``token, doc_id, n_words``: the keys of every text that is long enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, texts in text_rows(batch):
-                rows, owners, sizes = [], [], []
+                found = []
                 for key, text in zip(keys, texts):
-                    words = words_of(text.lower()) if text else []
-                    rows += signatures(run_hashes(word_hashes(words), SHINGLE), width)
-                    owners += [key] * (len(rows) - len(owners))
-                    sizes += [len(words)] * (len(rows) - len(sizes))
-                columns = [*zip(*rows)] if rows else [()] * 3
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (*columns, owners, sizes)], names)
+                    tokens, runs = tokens_and_runs(text or b"")
+                    if len(tokens) >= width:
+                        low = smallest_neighbours(runs)
+                        found.append((low, np.full(len(low), key), np.full(len(low), len(tokens) + SHINGLE - 1)))
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["token", "doc_id", "n_words"])
 
-    return map_batches(docs.select("doc_id", "text"), run, "hash long, first long, last long, doc_id long, n_words long")
+    return map_batches(docs.select("doc_id", "text"), run, "token long, doc_id long, n_words long")
 
 
-def shared_stretches(words: list[bytes], windows: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Keys by which a text may share a passage, with the first and last token each stands for, and if it is exact.
+def _in_other_texts(tokens: DataFrame) -> DataFrame:
+    """``doc_id, known``: the tokens of each text that another one has too."""
+    shared = tokens.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    return tokens.join(shared.select("token"), "token").groupBy("doc_id").agg(F.collect_list("token").alias("known"))
 
-    ``windows`` holds a row of signature, first and last stretch for every
-    signature that another text has too.
-    """
-    n_tokens = len(words) - SHINGLE + 1
-    signs = np.full((HASHES, n_tokens - width + 1), -1, np.int64)
-    for sign, first, last in windows.tolist():
-        signs[sign & 3, first : last + 1] = sign
-    hits = signs >= 0
-    for one, other in combinations(range(HASHES), 2):
-        starts = np.flatnonzero(hits[one] & hits[other])
-        both = signs[one, starts].astype(np.uint64) * MIXERS[0] + signs[other, starts].astype(np.uint64)
-        begins = np.flatnonzero(np.r_[True, (np.diff(starts) > 1) | (both[1:] != both[:-1])][: len(starts)])
-        ends = np.r_[begins[1:], len(starts)][: len(begins)] - 1
-        keys, at = np.unique(both[begins], return_index=True)
-        # Around an edit the signatures differ, so a near passage may reach a little further.
-        first = np.maximum(starts[begins[at]] - width // 2, 0)
-        last = np.minimum(starts[ends[at]] + width - 1 + width // 2, n_tokens - 1)
-        yield keys, first, last, np.zeros(len(keys), bool)
-    starts = np.flatnonzero(hits.all(axis=0))
-    if len(starts):
-        keys, at = np.unique(run_hashes(word_hashes(words), width + SHINGLE - 1)[starts], return_index=True)
-        yield keys, starts[at], starts[at] + width - 1, np.ones(len(keys), bool)
-
-
-def _shared_stretches(docs: DataFrame, known: DataFrame, width: int) -> DataFrame:
-    """``key, doc_id, left_end, right_end, exact`` of every text that has signatures in ``known``."""
-    names = ["key", "doc_id", "left_end", "right_end", "exact"]
+
+def _from_known(
+    docs: DataFrame, known: DataFrame, find: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]], schema: str
+) -> DataFrame:
+    """Rows of ``doc_id`` and what ``find`` makes of the tokens and runs of a text and the hashes known from others."""
+    names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,15 +103,51 @@ def _shared_stretches(docs: DataFrame, known: DataFrame, width: int) -> DataFram
                 part = batch.slice(start, 64)
                 ids, texts = next(text_rows(part))
                 found = []
-                for key, text, windows in zip(ids, texts, part.column("windows")):
-                    rows = np.stack([c.to_numpy() for c in windows.values.flatten()], axis=1)
-                    for keys, *place in shared_stretches(words_of(text.lower()), rows, width):
-                        found.append((keys.view(np.int64), np.full(len(keys), key, np.int64), *place))
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
-
-    rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(known, "doc_id")
-    return map_batches(rows, run, "key long, doc_id long, left_end long, right_end long, exact boolean")
+                for key, text, shared in zip(ids, texts, part.column(part.schema.get_field_index("known"))):
+                    columns = find(*tokens_and_runs(text), shared.values.to_numpy())
+                    found.append((np.full(len(columns[0]), key), *columns))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
+
+    return map_batches(docs.where("text IS NOT NULL").select("doc_id", "text").join(known, "doc_id"), run, schema)
+
+
+def tokens_around(tokens: np.ndarray, runs: np.ndarray, known: np.ndarray, reach: int) -> np.ndarray:
+    """The different tokens at most ``reach`` places from a known run."""
+    at = np.flatnonzero(np.isin(runs, known))
+    edges = np.zeros(len(tokens) + 1, np.int64)
+    np.add.at(edges, np.maximum(at - reach, 0), 1)
+    np.add.at(edges, np.minimum(at + reach + 1, len(tokens)), -1)
+    return np.unique(tokens[np.cumsum(edges[:-1]) > 0])
+
+
+def in_dense_stretch(hits: np.ndarray, width: int, share: float) -> np.ndarray:
+    """Whether each token lies in a stretch of ``width`` tokens or more of which at least ``share`` are hits."""
+    sums = np.r_[0.0, np.cumsum(hits - share)] + 1e-9 * np.arange(len(hits) + 1)
+    best_later = np.maximum.accumulate(sums[::-1])[::-1]
+    ends = np.searchsorted(-best_later, -sums, side="right") - 1
+    starts = np.flatnonzero(ends - np.arange(len(sums)) >= width)
+    edges = np.zeros(len(sums), np.int64)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, ends[starts], -1)
+    return np.cumsum(edges)[:-1] > 0
+
+
+def shared_stretches(
+    tokens: np.ndarray, runs: np.ndarray, known: np.ndarray, width: int, similarity: float
+) -> tuple[np.ndarray, ...]:
+    """Keys by which a text may share a passage, the first and last token of the stretch around each, and if it is dense.
+
+    Of two similar passages both have at least the share ``similarity`` of
+    their tokens in common, and one of them, the dense one, has more.
+    """
+    hits = np.isin(tokens, known)
+    inside = in_dense_stretch(hits, width, similarity)
+    dense = in_dense_stretch(hits, width, 2 * similarity / (1 + similarity))
+    edges = np.flatnonzero(np.diff(np.r_[False, inside, False]))
+    at = np.flatnonzero((inside & hits)[: len(runs)] & np.isin(runs, smallest_neighbours(runs)))
+    stretch = np.searchsorted(edges[::2], at, side="right") - 1
+    keys, stretch, is_dense = np.unique(np.stack([runs[at], stretch, dense[at]]), axis=1)
+    return keys, edges[::2][stretch], edges[1::2][stretch] - 1, is_dense.astype(bool)
 
 
 def _longest_stretch(hits: np.ndarray, share: float) -> tuple[int, int]:
@@ -164,7 +163,8 @@ def shared_passage(one: bytes, other: bytes, width: int, similarity: float) -> t
     """The longest passage two stretches of text share: first and last token in each, or None.
 
     Both sides have at least ``width`` tokens, and the Jaccard similarity of
-    their sets of tokens is at least ``similarity``.
+    their sets of tokens is at least ``similarity``.  Where the longest candidate
+    is not similar enough, a verbatim repeat of ``width`` tokens still counts.
     """
     a, b = (run_hashes(word_hashes(words_of(text)), SHINGLE) for text in (one, other))
     share = 2 * similarity / (1 + similarity)  # of each side, when both are equally long
@@ -173,23 +173,24 @@ def shared_passage(one: bytes, other: bytes, width: int, similarity: float) -> t
     a_first, a_last = _longest_stretch(np.isin(a, inside), share)
     same = np.intersect1d(a[a_first : a_last + 1], inside)
     union = len(np.union1d(a[a_first : a_last + 1], inside))
-    if min(a_last - a_first, b_last - b_first) + 1 < width or len(same) < similarity * union:
-        return None
-    return a_first, a_last, b_first, b_last
+    if min(a_last - a_first, b_last - b_first) + 1 >= width and len(same) >= similarity * union:
+        return a_first, a_last, b_first, b_last
+    _, a_at, b_at = np.intersect1d(*(run_hashes(tokens, width) for tokens in (a, b)), return_indices=True)
+    return (int(a_at[0]), int(a_at[0]) + width - 1, int(b_at[0]), int(b_at[0]) + width - 1) if len(a_at) else None
 
 
 def _stretches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each pair the words that may hold its passage in both documents; every text is moved once at most."""
 
     def side(number: int, name: str) -> DataFrame:
-        place = {"doc_id": "doc", "left_end": "left", "right_end": "right", "exact_at": "exact"}
+        place = {"doc_id": "doc", "left_end": "left", "right_end": "right"}
         columns = [F.col(f"{name}_{c}").alias(n) for n, c in place.items()]
         return pairs.select("first_doc", "other_doc", F.lit(number).alias("side"), *columns)
 
     sides = side(0, "first").unionByName(side(1, "other"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["first_doc", "other_doc", "side", "left_end", "exact_at"]
+        names = ["first_doc", "other_doc", "side", "left_end"]
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
@@ -200,7 +201,7 @@ def _stretches(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), pa.array(words, pa.binary())], [*names, "words"])
 
     rows = sides.join(docs.select("doc_id", "text"), "doc_id")
-    return map_batches(rows, cut, "first_doc long, other_doc long, side int, left_end long, exact_at long, words binary")
+    return map_batches(rows, cut, "first_doc long, other_doc long, side int, left_end long, words binary")
 
 
 def _compared(docs: DataFrame, pairs: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -214,18 +215,14 @@ def _compared(docs: DataFrame, pairs: DataFrame, width: int, similarity: float)
                 for r in batch.slice(start, 256).to_pylist():
                     if found := shared_passage(r["a_words"], r["b_words"], width, similarity):
                         place = r["a_left"] + found[0], r["b_left"] + found[2], found[3] - found[2] + SHINGLE
-                    elif r["a_exact"] is not None:
-                        place = r["a_exact"], r["b_exact"], width + SHINGLE - 1
-                    else:
-                        continue
-                    rows.append((r["first_doc"], r["other_doc"], *place))
+                        rows.append((r["first_doc"], r["other_doc"], *place))
             columns = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     side = [
         F.max(F.when(F.col("side") == number, F.col(column))).alias(f"{name}_{short}")
         for number, name in enumerate("ab")
-        for short, column in (("words", "words"), ("left", "left_end"), ("exact", "exact_at"))
+        for short, column in (("words", "words"), ("left", "left_end"))
     ]
     both = _stretches(docs, pairs).groupBy("first_doc", "other_doc").agg(*side)
     return map_batches(both, compare, "first_doc long, other_doc long, first_word long, other_word long, n_words long")
@@ -238,44 +235,55 @@ def _copies(docs: DataFrame) -> DataFrame:
     return digests.join(firsts.where("first_doc < last_doc"), "digest").where("doc_id > first_doc").select("first_doc", "doc_id")
 
 
+def _pairs(matches: DataFrame) -> DataFrame:
+    """One row per pair of documents, with the words of each that hold all stretches the pair has keys in."""
+    return matches.groupBy("first_doc", "other_doc").agg(
+        F.min("first_left").alias("first_left"),
+        F.max("first_right").alias("first_right"),
+        F.min("other_left").alias("other_left"),
+        F.max("other_right").alias("other_right"),
+    )
+
+
 def passage_links(docs: DataFrame, words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs of documents that share a passage of at least ``words`` words, and where it lies in each.
 
     Of documents that share one passage, each is linked to the first, so the
-    links connect all of them without listing every pair.  Exact repeats are
-    always linked.  A near repeat is missed when no two of the hash functions
-    agree on it, or when every key it has also belongs to an earlier, unlike text.
+    links connect all of them without listing every pair.  Documents with a key
+    in common that these links leave apart are all compared with each other.
     """
     width = words - SHINGLE + 1
-    signs = written(_signatures(docs, width), "passage-signatures")
+    prints = written(_fingerprints(docs, width), "passage-fingerprints")
     copies = written(_copies(docs), "passage-copies")
-    whole = signs.select("doc_id", "n_words").distinct().join(copies, "doc_id")
+    whole = prints.select("doc_id", "n_words").distinct().join(copies, "doc_id")
     zero = F.lit(0).cast("long")
     whole = whole.select("first_doc", F.col("doc_id").alias("other_doc"), zero.alias("first_word"), zero.alias("other_word"), "n_words")
 
-    own = signs.drop("n_words").join(copies, "doc_id", "left_anti")
-    shared = own.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    known = own.join(shared.select("hash"), "hash").groupBy("doc_id").agg(F.collect_list(F.struct("hash", "first", "last")).alias("windows"))
-    stretches = written(_shared_stretches(docs, written(known, "shared-signatures"), width), "shared-stretches")
+    own = prints.drop("n_words").join(copies, "doc_id", "left_anti")
+    near = _from_known(docs, _in_other_texts(own), lambda t, r, k: (tokens_around(t, r, k, 2 * width),), "doc_id long, token long")
+    known = written(_in_other_texts(written(near, "passage-tokens")), "shared-tokens")
+    schema = "doc_id long, key long, left_end long, right_end long, dense boolean"
+    stretches = written(_from_known(docs, known, lambda t, r, k: shared_stretches(t, r, k, width, similarity), schema), "shared-stretches")
 
-    firsts = stretches.groupBy("key").agg(
-        F.min("doc_id").alias("first_doc"),
-        F.max("doc_id").alias("last_doc"),
-        F.min_by("left_end", "doc_id").alias("first_left"),
-        F.min_by("right_end", "doc_id").alias("first_right"),
+    place = F.struct("doc_id", "left_end", "right_end")
+    firsts = stretches.where("dense").groupBy("key").agg(F.min(place).alias("first"))
+    to_first = stretches.join(firsts, "key").where("doc_id <> first.doc_id").select(F.least("first", place).alias("a"), F.greatest("first", place).alias("b"))
+    to_first = to_first.select("a.*", "b.*").toDF(*(f"{side}_{c}" for side in ("first", "other") for c in ("doc", "left", "right")))
+    links = written(_compared(docs, written(_pairs(to_first), "passage-pairs"), width, similarity), "first-links")
+
+    classes = components(links.select(F.col("first_doc").alias("node"), F.col("other_doc").alias("other")))
+    placed = stretches.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("dense").alias("any"))
+    placed = written(placed.join(apart.where("low < high AND any").select("key"), "key"), "stretches-apart")
+    one, other = (
+        placed.toDF("key", *(f"{side}_{c}" for c in ("doc", "left", "right", "dense", "component"))) for side in ("first", "other")
     )
-    links = stretches.join(firsts.where("first_doc < last_doc"), "key").where("doc_id > first_doc")
-    exact_left = F.when(F.col("exact"), F.col("first_left"))
-    pairs = links.groupBy("first_doc", F.col("doc_id").alias("other_doc")).agg(
-        F.min("first_left").alias("first_left"),
-        F.max("first_right").alias("first_right"),
-        F.min("left_end").alias("other_left"),
-        F.max("right_end").alias("other_right"),
-        F.min(exact_left).alias("first_exact"),
-        F.min_by("left_end", exact_left).alias("other_exact"),
+    rest = one.join(other, "key").where(
+        "first_doc < other_doc AND first_component <> other_component AND (first_dense OR other_dense)"
     )
-    pairs = written(pairs, "passage-pairs")
-    return _compared(docs, pairs, width, similarity).unionByName(whole)
+    more = _compared(docs, written(_pairs(rest), "pairs-apart"), width, similarity)
+    return links.unionByName(more).unionByName(whole)
 
 
 def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:

@@ -271,6 +271,27 @@ def test_passages_behind_a_common_line_are_found(spark):
     assert {i: rows[i] for i in (20, 41, 33, 58)} == {20: 20, 41: 20, 33: 33, 58: 33}
 
 
+def test_near_copies_behind_unlike_versions_are_found(spark):
+    """Many edited versions of one text; the last of each set are near copies of each other only."""
+    texts = []
+    for group in range(12):
+        base = prose(700 + group, 60).split()
+        for version in range(22):
+            changed = {12 + version % 13, 36 + version * 5 % 12} if version < 20 else {30} if version == 20 else set()
+            texts.append(" ".join(f"v{version}" if i in changed else w for i, w in enumerate(base)))
+    rows = {r.doc_id: r.class_id for r in passages.repeated_passages(table(spark, texts)).collect()}
+    width = passages.PASSAGE_WORDS - passages.SHINGLE + 1
+    pairs = [
+        (i, j)
+        for i, a in enumerate(texts)
+        for j, b in enumerate(texts[:i])
+        if i // 22 == j // 22 and passages.shared_passage(a.encode(), b.encode(), width, passages.SIMILARITY)
+    ]
+    assert {(22 * g + 21, 22 * g + 20) for g in range(12)} <= set(pairs)
+    low = groups_of(pairs, range(len(texts)))
+    assert rows == {i: low[i] for i in {n for pair in pairs for n in pair}}
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert read_tokenizer("word_bpe_49k.json", os.environ["TOKENIZER_DIR"]).startswith("{")
 
