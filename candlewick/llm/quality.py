@@ -21,6 +21,7 @@ from candlewick.llm.common import map_batches, text_rows, words_of
 
 SAMPLE_ROWS = 500
 MIN_WORDS = 50
+SPAN_WORDS = 5000
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LETTERS = CAPITALS + CAPITALS.lower()
@@ -61,6 +62,13 @@ class Page:
                 seen.add(line)
         return lines, size
 
+    @cached_property
+    def distinct_words(self) -> float:
+        """Different words in a span of ``SPAN_WORDS``, on average over spans that cover the text."""
+        last = max(0, len(self.words) - SPAN_WORDS)
+        starts = [*range(0, last, SPAN_WORDS), last]
+        return sum(len(set(self.words[at : at + SPAN_WORDS])) for at in starts) / len(starts)
+
     @cached_property
     def repeated_words(self) -> int:
         """Words that lie in a three-word window found more than once."""
@@ -92,7 +100,7 @@ RULES: dict[str, Callable[[Page], bool]] = {
     "capitals": lambda p: _count(p.text, CAPITALS) > 0.4 * max(1, _count(p.text, LETTERS)),
     "long_words": lambda p: p.word_chars > 15 * len(p.words),
     "repeated_lines": lambda p: p.repeated_lines[1] > 0.3 * len(p.text),
-    "few_distinct_words": lambda p: len(set(p.words)) < 0.2 * len(p.words) and len(p.words) < 5000,
+    "few_distinct_words": lambda p: p.distinct_words < 0.2 * min(len(p.words), SPAN_WORDS),
     "repeated_windows": lambda p: p.repeated_words > 0.4 * len(p.words),
 }
 

@@ -292,6 +292,14 @@ def test_near_copies_behind_unlike_versions_are_found(spark):
     assert rows == {i: low[i] for i in {n for pair in pairs for n in pair}}
 
 
+def test_few_distinct_words_are_noticed_at_every_length():
+    """A made-up page of 300 words in random order."""
+    words = random.Random(4).choices(prose(8, 300).split(), k=20_000)
+    broken = quality.RULES["few_distinct_words"]
+    assert all(broken(quality.Page(" ".join(words[:n]).encode())) for n in (4999, 5000, 5001, 20_000))
+    assert not broken(quality.Page(" ".join(f"w{i % 4000}" for i in range(40_000)).encode()))
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert read_tokenizer("word_bpe_49k.json", os.environ["TOKENIZER_DIR"]).startswith("{")
 
