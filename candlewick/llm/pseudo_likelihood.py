@@ -155,9 +155,10 @@ def _average(parts: DataFrame) -> Weights | None:
 
 
 def fit(docs: DataFrame, rounds: int = ROUNDS, every: int = TRAIN_EVERY) -> Weights:
-    """Train on all rows of ``docs`` (doc_id, text), masking one word in ``every`` of each text in a round.
+    """Train on all rows of ``docs`` (doc_id, text), each word of each text at least once.
 
-    Rounds mask different words.  Without any words the first weights stay.
+    The places in every stretch of ``every`` words are dealt out over the
+    rounds.  Without any words the first weights stay.
     """
     weights = first_weights()
     for turn in range(rounds):
@@ -168,8 +169,9 @@ def fit(docs: DataFrame, rounds: int = ROUNDS, every: int = TRAIN_EVERY) -> Weig
             squares, words, part = [np.full(s, 1e-4, np.float32) for s in SHAPES], 0, 0
             for batch in batches:
                 for keys, texts in text_rows(batch):
-                    target, around, _ = _with_context(texts)
-                    chosen = slice(turn * every // rounds, None, every)
+                    target, around, sizes = _with_context(texts)
+                    place = np.arange(len(target)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                    chosen = place % every % rounds == turn % min(every, rounds)
                     train(own, target[chosen], around[chosen], squares)
                     words += len(target[chosen])
                     part = part or zlib.crc32(repr(keys[0]).encode())

@@ -300,6 +300,13 @@ def test_few_distinct_words_are_noticed_at_every_length():
     assert not broken(quality.Page(" ".join(f"w{i % 4000}" for i in range(40_000)).encode()))
 
 
+def test_words_at_every_place_are_learned(spark):
+    """Texts that repeat the same eight words, so a place left out is a word never predicted."""
+    docs = table(spark, [" ".join(f"w{i % 8}" for i in range(160))] * 1000)
+    row = pseudo_likelihood.score(docs, pseudo_likelihood.fit(docs)).first()
+    assert row.mean_log_likelihood > -np.log(8)
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert read_tokenizer("word_bpe_49k.json", os.environ["TOKENIZER_DIR"]).startswith("{")
 
