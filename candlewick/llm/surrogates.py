@@ -50,7 +50,7 @@ PATTERNS = {
     rf"|\b(?:{'|'.join(n for names in GIVEN_NAMES for n in names)}) {CAPITALISED}",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-MAY_HOLD = re.compile(rf"\d{{2}}|@|\b(?:{TITLES})\b|\b(?:{'|'.join(n for names in GIVEN_NAMES for n in names)})\b")
+MAY_HOLD = re.compile(rf"\d{{2}}|\d\.\d\.\d\.\d|@|[0-9a-f]{{32}}|[0-9A-F]{{32}}|\b(?:{TITLES})\b|\b(?:{'|'.join(n for names in GIVEN_NAMES for n in names)})\b")
 
 
 def _draw(key: bytes, *parts: object) -> int:

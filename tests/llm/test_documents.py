@@ -307,6 +307,12 @@ def test_words_at_every_place_are_learned(spark):
     assert row.mean_log_likelihood > -np.log(8)
 
 
+def test_quick_test_lets_every_entity_pass():
+    """All entities below are made up for the test."""
+    for text in ("The server is 8.8.8.8", "key " + "a1b2c3d4" * 4, "key " + "ABCDEFAB" * 4, "a@b.org", "Dr. Stone", "Mary Stone"):
+        assert surrogates.ENTITY.search(text) and surrogates.hide(text, b"k")[0] != text
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert read_tokenizer("word_bpe_49k.json", os.environ["TOKENIZER_DIR"]).startswith("{")
 
