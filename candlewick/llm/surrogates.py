@@ -37,7 +37,11 @@ LETTER_CLASSES = (
 )
 CLASS_OF = {letter: letters for letters in LETTER_CLASSES for letter in letters}
 
-CAPITALISED = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+"
+CAPITAL = r"[^\W\d_a-zß-öø-ÿа-я]"
+# A part of a name may hold apostrophes (O'Brien) and hyphens (Smith-Jones), be an initial, or follow small words (van der).
+NAME_WORD = re.compile(rf"[^\W\d_]+(?:['’](?={CAPITAL})[^\W\d_]+)*")
+NAME_PART = rf"{CAPITAL}(?:[^\W\d_]|['’-](?={CAPITAL}))+"
+MORE_NAME = rf"(?: (?:van|von|de|der|den|del|della|di|da|dos|la|bin)){{0,2}} (?:{NAME_PART}|{CAPITAL}\.)"
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
@@ -46,8 +50,8 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]\d{2,4}){2,4}(?![\w]|\.\d)|(?<!\w)\+\d{9,14}(?!\d)",
-    "name": rf"\b(?:{TITLES})\.?(?: {CAPITALISED}){{1,2}}"
-    rf"|\b(?:{'|'.join(n for names in GIVEN_NAMES for n in names)}) {CAPITALISED}",
+    "name": rf"\b(?:{TITLES})\.?(?:{MORE_NAME}){{1,5}}"
+    rf"|\b(?:{'|'.join(n for names in GIVEN_NAMES for n in names)})(?:-{NAME_PART})?(?:{MORE_NAME}){{1,4}}",
 }
 ENTITY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 MAY_HOLD = re.compile(rf"\d{{2}}|\d\.\d\.\d\.\d|@|[0-9a-f]{{32}}|[0-9A-F]{{32}}|\b(?:{TITLES})\b|\b(?:{'|'.join(n for names in GIVEN_NAMES for n in names)})\b")
@@ -130,18 +134,25 @@ def _iban(text: str, key: bytes) -> str:
     return text[:2] + replace_word(text[2:], key, "iban")
 
 
+def _name_word(word: str, key: bytes) -> str:
+    """Given names move within their list, other names letter by letter; titles and small words stay."""
+    if word[0].islower() or re.fullmatch(TITLES, word):
+        return word
+    names = next((names for names in GIVEN_NAMES if word in names), None)
+    if names:  # one shift for the whole list, so two names never meet
+        return names[(names.index(word) + 1 + _draw(key, "given", names[0]) % (len(names) - 1)) % len(names)]
+    return replace_word(word, key, "family")
+
+
 def _name(text: str, key: bytes) -> str:
-    """Given names move within their list, other names letter by letter; titles stay."""
-    out = []
-    for word in text.split(" "):
-        names = next((names for names in GIVEN_NAMES if word in names), None)
-        if re.fullmatch(rf"(?:{TITLES})\.?", word):
-            out.append(word)
-        elif names:  # one shift for the whole list, so two names never meet
-            out.append(names[(names.index(word) + 1 + _draw(key, "given", names[0]) % (len(names) - 1)) % len(names)])
-        else:
-            out.append(replace_word(word, key, "family"))
-    return " ".join(out)
+    """Replace each word by itself, so that a part of the name has the same surrogate where it stands alone."""
+    return NAME_WORD.sub(lambda word: _name_word(word[0], key), text)
+
+
+def _parts_of_names(matches: list[re.Match]) -> set[str]:
+    """Words of the names found that also stand for the person alone; no titles, initials or small words."""
+    words = {w for m in matches if m.lastgroup == "name" for w in NAME_WORD.findall(m[0])}
+    return {w for w in words if len(w) > 1 and not w[0].islower() and not re.fullmatch(TITLES, w)}
 
 
 SURROGATES: dict[str, Callable[[str, bytes], str]] = {
@@ -172,19 +183,32 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
 
 
 def hide(text: str, key: bytes) -> tuple[str, Counter]:
-    """The text with all entities replaced, and how many of each type there were."""
+    """The text with all entities replaced, and how many of each type there were.
+
+    Where a full name is found, every other mention of one of its parts in the text is replaced too.
+    """
     found: Counter = Counter()
     if not MAY_HOLD.search(text):
         return text, found
-
-    def swap(match: re.Match) -> str:
-        kind = match.lastgroup
-        if not _is_entity(kind, match[0]):
-            return match[0]
-        found[kind] += 1
-        return surrogate(kind, match[0], key)
-
-    return ENTITY.sub(swap, text), found
+    matches = [m for m in ENTITY.finditer(text) if _is_entity(m.lastgroup, m[0])]
+    parts = _parts_of_names(matches)
+
+    def mention(word: re.Match) -> str:
+        if word[0] not in parts:
+            return word[0]
+        found["name"] += 1
+        return surrogate("name", word[0], key)
+
+    def between(start: int, end: int | None) -> str:
+        gap = text[start:end]
+        return NAME_WORD.sub(mention, gap) if any(part in gap for part in parts) else gap
+
+    out, at = [], 0
+    for match in matches:
+        found[match.lastgroup] += 1
+        out += between(at, match.start()), surrogate(match.lastgroup, match[0], key)
+        at = match.end()
+    return "".join([*out, between(at, None)]), found
 
 
 def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:

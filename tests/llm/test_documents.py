@@ -313,6 +313,21 @@ def test_quick_test_lets_every_entity_pass():
         assert surrogates.ENTITY.search(text) and surrogates.hide(text, b"k")[0] != text
 
 
+def test_all_mentions_of_a_name_get_its_surrogate():
+    """All names below are made up for the test."""
+    cases = {
+        "Mary Stone came. Stone's car was red, said Mary.": (3, ["Mary", "Stone"]),
+        "John Fitzgerald Kennedy, then Kennedy": (2, ["John", "Fitzgerald", "Kennedy"]),
+        "Mary O'Brien and Dr. Smith-Jones; later O'Brien, Jones": (4, ["Mary", "Brien", "Smith", "Jones"]),
+        "Peter F. van der Berg met Berg": (2, ["Peter", "F.", "Berg"]),
+    }
+    for text, (count, parts) in cases.items():
+        hidden, found = surrogates.hide(text, b"k")
+        assert found == {"name": count} and not any(part in hidden for part in parts)
+    first, again = surrogates.hide("Mary Stone. Stone", b"k")[0].split(". ")
+    assert first.split()[1] == again
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert read_tokenizer("word_bpe_49k.json", os.environ["TOKENIZER_DIR"]).startswith("{")
 
