@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import digests, language, mixing, packing, passages, pseudo_likelihood, quality, simhash, surrogates, token_files
+from candlewick.llm import (
+    digests,
+    divergence,
+    language,
+    mixing,
+    packing,
+    passages,
+    pseudo_likelihood,
+    quality,
+    simhash,
+    surrogates,
+    token_files,
+)
 from candlewick.llm.tokens import read_tokenizer
 from candlewick.session import scratch_path
 from candlewick.sources.tables import read_table
@@ -67,3 +79,8 @@ def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that share a passage of 50 words or more with another, and their classes."""
     return passages.repeated_passages(read_table(spark, tables, "documents"))
+
+
+def source_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each source off."""
+    return divergence.source_divergence(read_table(spark, tables, "documents"))
