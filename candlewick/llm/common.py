@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import candlewick
 from candlewick.session import scratch_path
@@ -17,9 +17,9 @@ ROWS_AT_ONCE = 256
 _shipped: set[str] = set()
 
 
-def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``df.mapInArrow``, after sending this package to the executors once per application."""
-    context = df.sparkSession.sparkContext
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, for functions that run there."""
+    context = spark.sparkContext
     if context.applicationId not in _shipped:
         package = Path(candlewick.__file__).parent
         archive = shutil.make_archive(
@@ -27,6 +27,11 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
         )
         context.addPyFile(archive)
         _shipped.add(context.applicationId)
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow`` with this package at hand."""
+    ship_package(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 

@@ -17,6 +17,7 @@ from candlewick.llm import (
     simhash,
     surrogates,
     token_files,
+    top_products,
 )
 from candlewick.llm.tokens import read_tokenizer
 from candlewick.session import scratch_path
@@ -84,3 +85,8 @@ def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
 def source_differences(spark: SparkSession, tables: str) -> DataFrame:
     """How far the sources of each language lie apart, and the terms that set each source off."""
     return divergence.source_divergence(read_table(spark, tables, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    return top_products.top_products(read_table(spark, tables, "embeddings"), F.col("vec_id") % 50 == 0)
