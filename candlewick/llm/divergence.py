@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.common import written
 
-# Runs of ASCII letters and of all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Terms are runs of ASCII letters and of all characters beyond ASCII; this is what lies between them.
+BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 
 # The audit as one DuckDB statement that looks at every term in every source.
 SOURCE_DIVERGENCE_SQL = r"""
@@ -66,11 +66,12 @@ def _lower_ascii(text: Column) -> Column:
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang, source, term, n, documents``: occurrences of every term and the documents that hold it."""
-    terms = F.sort_array(F.regexp_extract_all(_lower_ascii(F.coalesce("text", F.lit(""))), F.lit(TERM), F.lit(0)))
+    terms = F.sort_array(F.split(_lower_ascii(F.coalesce("text", F.lit(""))), BETWEEN))
     # Equal terms of a document lie side by side, so the first of each can be told from its neighbour.
-    listed = docs.select("lang", "source", terms.alias("terms")).select("*", F.posexplode("terms").alias("at", "term"))
+    # The outer form spares a filter on the array's size, for which every text would be split once more.
+    listed = docs.select("lang", "source", terms.alias("terms")).select("*", F.posexplode_outer("terms").alias("at", "term"))
     first = (F.col("at") == 0) | (F.get("terms", F.col("at") - 1) != F.col("term"))
-    return listed.select("lang", "source", "term", first.alias("first")).groupBy("lang", "source", "term").agg(
+    return listed.where("term <> ''").select("lang", "source", "term", first.alias("first")).groupBy("lang", "source", "term").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("first"), 1)).alias("documents")
     )
 
@@ -118,7 +119,7 @@ def _term_cells(kept: DataFrame, groups: DataFrame, top: int) -> DataFrame:
 
 
 def _pair_cells(kept: DataFrame) -> DataFrame:
-    """``lang, source, item, n, m, terms``: terms found ``n`` times in the source and ``m`` times in the other.
+    """``lang, source, item, n, m, terms``: terms found ``n`` times in one source and ``m`` times in a later one.
 
     Only terms that both sources hold are paired.  A term that one side lacks is
     counted with that side's terms, from which the shared ones are taken off.
@@ -126,7 +127,7 @@ def _pair_cells(kept: DataFrame) -> DataFrame:
     # Terms with the same counts everywhere need to be paired only once.
     alike = kept.groupBy("lang", "counts").agg(F.count(F.lit(1)).alias("terms"))
     one = alike.select("lang", "counts", "terms", F.inline("counts").alias("source", "n"))
-    both = one.select("lang", "terms", "source", "n", F.inline("counts").alias("item", "m")).where("source != item")
+    both = one.select("lang", "terms", "source", "n", F.inline("counts").alias("item", "m")).where("source < item")
     shared = both.groupBy("lang", "source", "item", "n", "m").agg(F.sum("terms").alias("terms"))
     parts = F.expr(
         "inline(array(struct(n, m, terms), struct(n, 0L AS m, -terms AS terms), "
@@ -152,19 +153,23 @@ def _own_cells(kept: DataFrame, pairs: DataFrame) -> DataFrame:
 def _source_pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
     """Every source of a language against every other one, over all kept terms."""
     others = groups.select("lang", F.col("source").alias("item"), F.col("group_total").alias("item_total"))
-    pairs = groups.join(others, "lang").where("source != item")
+    pairs = groups.join(others, "lang").where("source < item")
     keys = ["lang", "source", "item"]
     cells = _pair_cells(kept).unionByName(_own_cells(kept, pairs)).groupBy(*keys, "n", "m").agg(F.sum("terms").alias("terms"))
     valued = (
         cells.where("terms > 0").join(pairs, keys)
         .select(*keys, "terms", _share("n", "group_total").alias("p"), _share("m", "item_total").alias("q"))
-        .select(*keys, (F.col("terms").cast("decimal(19,0)") * _divergence("p", "q")).alias("value"))
+        .select(*keys, *[(F.col("terms").cast("decimal(19,0)") * _divergence(a, b)).alias(a) for a, b in ("pq", "qp")])
+    )
+    totals = valued.groupBy(*keys).agg(F.sum("p").cast("long").alias("there"), F.sum("q").cast("long").alias("back"))
+    both_ways = F.expr(
+        "inline(array(struct(source, item, coalesce(there, 0) AS value), "
+        "struct(item AS source, source AS item, coalesce(back, 0) AS value)))"
     )
-    totals = valued.groupBy(*keys).agg(F.sum("value").cast("long").alias("value"))
     ranked = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     return (
         pairs.select(*keys).join(totals, keys, "left")
-        .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
+        .select("lang", both_ways).select("lang", "source", F.lit("pair").alias("part"), "item", "value")
         .withColumn("rank", F.row_number().over(ranked))
     )
 
