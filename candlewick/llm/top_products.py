@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,9 +51,9 @@ def whole_vectors(table: DataFrame, query: Column, key: str, vector: str, scale:
     )
 
 
-def _matrix(table: pa.Table, width: int) -> np.ndarray:
-    """The vectors of a table as rows; shorter ones are filled up with zeros."""
-    lists = table.column("vector").combine_chunks()
+def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The vectors of a column as rows; shorter ones are filled up with zeros."""
+    lists = column.combine_chunks()
     lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
     out = np.zeros((len(lengths), width), np.int64)
     out[np.arange(width) < lengths[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
@@ -109,14 +110,14 @@ class Block:
 
 def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """The best ``k`` of a block of vectors for every query of a block of queries."""
-    width = max([1, *(t.column("vector").combine_chunks().value_lengths().to_numpy(zero_copy_only=False).max(initial=0)
-                      for t in (vectors, queries))])
     out = []
-    if vectors.num_rows:
-        block = Block(_matrix(vectors, width), vectors.column("vec_id").to_numpy())
+    if vectors.num_rows and queries.num_rows:
+        held, asked = vectors.column("vector"), queries.column("query_vector")
+        width = max(1, *(pc.max(pc.list_value_length(c)).as_py() for c in (held, asked)))
+        block = Block(_matrix(held, width), vectors.column("vec_id").to_numpy())
         rows = vectors.column("row").to_numpy()
-        asked = zip(queries.column("row").to_pylist(), queries.column("vec_id").to_pylist(), _matrix(queries, width))
-        for row, query_id, query in asked:
+        names = zip(queries.column("query_row").to_pylist(), queries.column("query_id").to_pylist())
+        for (row, query_id), query in zip(names, _matrix(asked, width)):
             places, scores = block.best(query, rows == row, k)
             out.extend((row, query_id, i, s) for i, s in zip(block.ids[places].tolist(), scores.tolist()))
     names = ("row", "query_id", "vec_id", "score")
@@ -148,7 +149,11 @@ def top_products(
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     candidates = whole.select("row", "vec_id", "vector", dealt(blocks).alias("block"), every(asking).alias("asking"))
-    queries = whole.where("query").select("row", "vec_id", "vector", dealt(asking).alias("asking"), every(blocks).alias("block"))
+    # Columns of their own names: counting the result would otherwise prune those that both sides share.
+    queries = whole.where("query").select(
+        F.col("row").alias("query_row"), F.col("vec_id").alias("query_id"), F.col("vector").alias("query_vector"),
+        dealt(asking).alias("asking"), every(blocks).alias("block"),
+    )
     ship_package(whole.sparkSession)
     found = (
         candidates.groupBy("block", "asking").cogroup(queries.groupBy("block", "asking"))
