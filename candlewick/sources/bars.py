@@ -23,6 +23,7 @@ from candlewick.functions.parsing import (
     parse_decimal,
     symbol_from_file_name,
 )
+from candlewick.session import scratch_path
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 REQUIRED_BAR_COLUMNS = ("date", "open", "high", "low", "close", "volume")
@@ -86,73 +87,56 @@ def read_minute_bars(spark: SparkSession, path: str) -> DataFrame:
     return parse_minute_bars(spark.read.parquet(path))
 
 
-def read_bar_csvs(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Raw bar lines from CSV files, taking every column by its header name.
+def bar_columns_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, the number of columns (``width``) and the place of each bar column in every bar file.
 
-    ``files`` lists the files to read with columns ``path`` (absolute) and
-    ``header`` (the file's first line), as produced by
-    :func:`candlewick.operators.files.bar_file_discovery` joined to a root.
-    Files are read in groups that share one header layout, so a file whose
-    columns come in another order is never read positionally against the wrong
-    names; a file without a ``volume`` column yields NULL volumes.  Only the
-    distinct header layouts (a handful) reach the driver, never file contents.
+    The header is a file's first line that isn't blank.  It is looked up by the
+    tasks that read the start of a file, and only numbers are kept of it, so that
+    one hash aggregate does the work.  A column that the header lacks has place 0.
     """
-    layouts = [r["header"] for r in files.select("header").distinct().collect()]
-    parts = []
-    for header in layouts:
-        names = [h.strip() for h in header.split(",")]
-        paths = [r["path"] for r in files.where(F.col("header") == header).select("path").collect()]
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        df = (
-            spark.read.option("header", "true")
-            .option("enforceSchema", "false")
-            .option("mode", "PERMISSIVE")
-            .schema(schema)
-            .csv(paths)
-        )
-        file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        parts.append(
-            df.select(
-                file_name.alias("file_name"),
-                *[(F.col(c) if c in names else F.lit(None).cast("string")).alias(c) for c in REQUIRED_BAR_COLUMNS],
-                F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], RAW_BAR_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lines = spark.read.option("pathGlobFilter", f"?*{BAR_FILE_SUFFIX}").text(folder)
+    starts = lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != "")).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.monotonically_increasing_id().alias("line"),
+        F.split(F.translate("value", '\ufeff"', ""), ",").alias("names"),
+    )
+    places = [F.min_by(F.array_position("names", c), "line").cast("int").alias(c) for c in REQUIRED_BAR_COLUMNS]
+    return starts.groupBy("path").agg(F.min_by(F.size("names"), "line").alias("width"), *places)
 
 
-def list_bar_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The bar files directly inside ``folder``: ``path``, ``file_name`` and ``header``.
+def read_bar_csvs(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw bar lines of every ``NAME_minute.csv`` directly inside ``folder``, columns taken by header name.
 
-    Only names of the form ``NAME_minute.csv`` are taken; subfolders are not
-    searched.  Listing and reading one header line per file is file metadata,
-    the same work Spark's own CSV header handling does.
+    All files are read in one scan by position, and each line picks its values by
+    the places found in its own file's header.  Other columns are ignored, and a
+    column that a file lacks is NULL on its lines.
     """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    rows = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not status.isFile() or not name.endswith(BAR_FILE_SUFFIX) or len(name) <= len(BAR_FILE_SUFFIX):
-            continue
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(status.getPath()), "UTF-8"))
-        try:
-            header = reader.readLine() or ""
-        finally:
-            reader.close()
-        rows.append((status.getPath().toString(), name, header.lstrip("\ufeff").rstrip("\r")))
-    return spark.createDataFrame(rows, "path string, file_name string, header string")
+    columns = scratch_path(spark, "bar-columns")
+    bar_columns_by_file(spark, folder).write.parquet(columns)
+    # Read back from files, their size tells Spark whether they can be broadcast.
+    columns = spark.read.parquet(columns)
+    width = columns.agg(F.max("width")).first()[0] or 1
+    fields = [f"c{i}" for i in range(width)]
+    lines = (
+        spark.read.option("pathGlobFilter", f"?*{BAR_FILE_SUFFIX}")
+        .option("header", "true").option("escape", '"').option("maxColumns", max(width, 20480))
+        .schema(T.StructType([T.StructField(c, T.StringType()) for c in fields]))
+        .csv(folder)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.array(*fields).alias("values"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        )
+    )
+    return lines.join(columns, "path").select(
+        "file_name", *[F.get("values", F.col(c) - 1).alias(c) for c in REQUIRED_BAR_COLUMNS], "received_at"
+    )
 
 
 def read_bar_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Typed bars of every ``NAME_minute.csv`` file in ``folder``, columns taken by header name."""
-    return parse_minute_bars(read_bar_csvs(spark, list_bar_folder(spark, folder)))
+    return parse_minute_bars(read_bar_csvs(spark, folder))
 
 
 # DuckDB SQL for the same parsing, used as an independent statement of what the

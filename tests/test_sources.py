@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from candlewick.operators import instruments
-from candlewick.sources.bars import list_bar_folder, parse_minute_bars, read_bar_csvs, read_bar_folder
+from candlewick.sources.bars import read_bar_folder
 
 
 def write(folder, name, text):
@@ -21,10 +21,12 @@ def test_csv_columns_are_taken_by_name(spark, scratch):
         ("NIFTY 50_minute.csv", "open,close,high,low,date,volume,oi\n10,11,12,9,2024-01-02 09:15:00,100,5\n"),
         ("A+B_minute.csv", "date,open,high,low,close\n2024-01-02 09:15:00,10,12,9,11\n"),
         ("EMPTY_minute.csv", "date,open,high,low,close,volume\n"),
+        ("BLANK_minute.csv", ""),
+        ("_minute.csv", "date,open,high,low,close,volume\n2024-01-02 09:15:00,10,12,9,11,100\n"),
     ]
-    listing = [(write(scratch, n, t), t.split("\n")[0]) for n, t in files]
-    raw = read_bar_csvs(spark, spark.createDataFrame(listing, "path string, header string"))
-    bars = {r.symbol: r for r in parse_minute_bars(raw).collect()}
+    for name, text in files:
+        write(scratch, name, text)
+    bars = {r.symbol: r for r in read_bar_folder(spark, scratch).collect()}
     assert set(bars) == {"M&M", "NIFTY 50", "A+B"}
     for sym in ("M&M", "NIFTY 50", "A+B"):
         b = bars[sym]
@@ -60,7 +62,36 @@ def test_read_a_bar_folder(spark, scratch):
     write(scratch, "notes.csv", "text\nnot a bar file\n")
     os.makedirs(os.path.join(scratch, "archive"))
     write(os.path.join(scratch, "archive"), "OLD_minute.csv", "date,open,high,low,close,volume\n2020-01-02 09:15:00,1,1,1,1,1\n")
-    listing = list_bar_folder(spark, scratch)
-    assert sorted(r.file_name for r in listing.collect()) == ["M&M_minute.csv", "X Y_minute.csv"]
     bars = read_bar_folder(spark, scratch).orderBy("symbol", "datetime").collect()
     assert [(b.symbol, str(b.date), b.close) for b in bars] == [("M&M", "2024-01-02", 11.0), ("M&M", "2024-01-02", 10.5), ("X Y", "2024-01-03", 1.5)]
+
+
+def test_lines_of_odd_files_keep_their_columns(spark, scratch):
+    # Made up for the test: quoted values, too few and too many values, names in another case, a byte order mark.
+    write(scratch, "Q_minute.csv", '\ufeff"date","open","close"\r\n2024-01-02 09:15:00,"1,234.50","1"\r\n2024-01-02 09:16:00,5\r\n')
+    write(scratch, "W_minute.csv", "\nDate,open,low,,x,high\n2024-01-02 09:15:00,1,2,3,4,5,6,7\n,,,,,\n")
+    write(scratch, "N_minute.csv", "a,b\n1,2\n")
+    rows = read_bar_folder(spark, scratch).collect()
+    found = sorted(((r.symbol, str(r.datetime), r.open, r.high, r.low, r.close) for r in rows), key=str)
+    assert found == [
+        ("N", "None", None, None, None, None),
+        ("Q", "2024-01-02 09:15:00", None, None, None, 1.0),
+        ("Q", "2024-01-02 09:16:00", 5.0, None, None, None),
+        ("W", "None", 1.0, 5.0, 2.0, None),
+        ("W", "None", None, None, None, None),
+    ]
+
+
+def test_columns_of_a_file_cut_into_splits(spark, scratch):
+    body = "".join(f"{i},2024-01-02 09:15:00\n" for i in range(1, 40_001))
+    write(scratch, "BIG_minute.csv", "close,date\n" + body)
+    write(scratch, "SMALL_minute.csv", "date,close\n2024-01-02 09:15:00,7\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        bars = read_bar_folder(spark, scratch)
+        assert bars.rdd.getNumPartitions() > 5
+        totals = {r.symbol: (r.n, r.total) for r in bars.groupBy("symbol").agg(F.count("datetime").alias("n"), F.sum("close").alias("total")).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert totals == {"BIG": (40_000, 800_020_000.0), "SMALL": (1, 7.0)}
