@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import indicators as ind
@@ -89,8 +89,12 @@ def signed_volume(daily: DataFrame) -> DataFrame:
     return daily.select("symbol", "date", ind.signed_volume().alias("signed_volume"))
 
 
-def all_indicators(daily: DataFrame) -> DataFrame:
-    """Daily summary columns plus all five indicators, in one select over one window spec."""
+def all_indicators(daily: DataFrame, obv: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Daily summary columns plus all five indicators, in one select over one window spec.
+
+    Series that begin in the middle pass an ``obv`` that starts from an earlier
+    total.  Columns named in ``keep`` follow the indicators.
+    """
     upper, lower = ind.bollinger_bands()
     return daily.select(
         *DAILY_COLUMNS,
@@ -99,7 +103,8 @@ def all_indicators(daily: DataFrame) -> DataFrame:
         upper.alias("bollinger_upper"),
         lower.alias("bollinger_lower"),
         ind.atr().alias("atr"),
-        ind.obv().alias("obv"),
+        (ind.obv() if obv is None else obv).alias("obv"),
+        *keep,
     )
 
 

@@ -7,28 +7,34 @@ Store layout below one folder:
     names the finished batches and the largest ``received_at`` of each.  A batch
     that stopped half way is not read, and the next one takes its place.
 ``daily_summary``, ``moving_average``, ``rsi``, ``bollinger_bands``, ``atr``, ``obv``, ``indicators``
-    Results partitioned by a hash bucket of the symbol.  A refresh rewrites
-    only the buckets of symbols that received lines.
+    Results partitioned by year and by a hash bucket of the symbol.
+``recent``
+    The last daily rows of every symbol, as many as the longest indicator frame
+    reaches back, with the running volume.  New days start from them, so their
+    symbols' history is neither read nor rewritten.
 ``progress``
-    One row: the largest ``received_at`` whose effects are in the results.
-    Written last, so a refresh that stopped part way is simply redone.
-
-A refresh recomputes every (symbol, date) that received a line from all of
-that day's stored bars (partition pruning reads only the touched months),
-then recomputes previous close and the indicators of the touched symbols
-over their stored daily history.  A late line for an old day therefore
-changes that day and every later row whose windows or running volume include
-it, exactly as a full recomputation would.
+    One row: the largest ``received_at``, the last list date and the largest
+    instrument id whose effects are in the results.  Written last, so a refresh
+    that stopped part way is simply redone.
+
+A refresh recomputes every (symbol, date) that received a line from all of that
+day's stored bars (partition pruning reads only the touched months), and all
+days of newly registered symbols.  From each symbol's first recomputed day on,
+previous close and indicators are computed anew.  A late line for an old day
+therefore changes that day and every later row whose windows or running volume
+include it, exactly as a full recomputation would, and earlier years stay as
+they are.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.functions.indicators import MOVING_AVERAGE_PERIOD, running, signed_volume
 from candlewick.operators import daily as d
 from candlewick.operators import indicators as ind
 from candlewick.operators import instruments as ins
@@ -40,7 +46,11 @@ from candlewick.sources.bars import BAR_COLUMNS, BAR_SCHEMA, parse_minute_bars
 BARS = "bars"
 INDICATORS = "indicators"
 PROGRESS = "progress"
-PROGRESS_SCHEMA = T.StructType([T.StructField("watermark", T.TimestampNTZType())])
+PROGRESS_SCHEMA = "watermark timestamp_ntz, list_date date, last_id long"
+RECENT = "recent"
+# Rows before a day that its indicators look at; the moving average reaches back furthest.
+RECENT_ROWS = MOVING_AVERAGE_PERIOD
+RECENT_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume", "obv")
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -109,82 +119,137 @@ def approx_received_quantile(raw: DataFrame, q: float = 0.9):
 
 # -- results ------------------------------------------------------------------
 
-def write_progress(spark: SparkSession, target: str, watermark) -> None:
-    store.replace_table(spark.createDataFrame([(watermark,)], PROGRESS_SCHEMA), f"{target}/{PROGRESS}")
+def write_progress(spark: SparkSession, target: str, watermark, list_date, last_id) -> None:
+    marks = spark.createDataFrame([(watermark, list_date, last_id)], PROGRESS_SCHEMA)
+    store.replace_safely(marks.coalesce(1), f"{target}/{PROGRESS}")
 
 
-def read_progress(spark: SparkSession, target: str):
+def read_progress(spark: SparkSession, target: str, mark: str = "watermark"):
+    """One of the stored marks: ``watermark``, ``list_date`` or ``last_id``; None before the first run."""
     path = f"{target}/{PROGRESS}"
-    if not store.table_complete(spark, path):
+    if not store.open_for_update(spark, path):
         return None
-    return store.read_table(spark, path).first()["watermark"]
+    return store.read_table(spark, path).first()[mark]
 
 
-def _publish_buckets(wide: DataFrame, target: str, full: bool) -> None:
-    """Write the wide rows and their six projections, whole tables or touched buckets only."""
-    wide = cut_lineage(wide)
-    outputs = {INDICATORS: wide.select(*ind.ALL_INDICATOR_COLUMNS)}
-    outputs.update({table: result_projection(wide, table) for table in RESULT_TABLES})
-    for table, df in outputs.items():
-        if full:
-            store.replace_table(df, f"{target}/{table}", bucketed=True)
-        else:
-            store.replace_buckets(df, f"{target}/{table}")
+def _newest(rows: DataFrame) -> DataFrame:
+    """The last daily rows of every symbol; ``age`` is 1 for the newest."""
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
+    return rows.select(*RECENT_COLUMNS, age.alias("age")).where(F.col("age") <= RECENT_ROWS)
 
 
-def registered(spark: SparkSession, target: str, registry: DataFrame | None) -> DataFrame:
-    if registry is not None:
-        return registry
-    return store.read_table(spark, f"{target}/{REGISTRY_TABLE}")
+def _result_tables(wide: DataFrame) -> dict[str, DataFrame]:
+    """The wide rows and their six projections."""
+    return {INDICATORS: wide.select(*ind.ALL_INDICATOR_COLUMNS)} | {t: result_projection(wide, t) for t in RESULT_TABLES}
 
 
-def initial_run(spark: SparkSession, raw: DataFrame, registry: DataFrame, target: str, until=None) -> None:
-    """Build the store from lines received up to ``until`` (all lines when None)."""
+def initial_run(spark: SparkSession, raw: DataFrame, registry: DataFrame, target: str, until=None, list_date=None) -> None:
+    """Build the store from lines received up to ``until`` (all lines when None).
+
+    ``list_date`` is the date of the last constituent list merged into ``registry``.
+    """
     store.replace_table(cut_lineage(registry), f"{target}/{REGISTRY_TABLE}")
     extend_bar_store(spark, raw, f"{target}/{BARS}", until)
     bars = read_bar_store(spark, f"{target}/{BARS}")
-    listed = ins.listed_bars(bars, store.read_table(spark, f"{target}/{REGISTRY_TABLE}"))
-    _publish_buckets(ind.all_indicators(d.daily_summary(listed)), target, full=True)
+    stored_registry = store.read_table(spark, f"{target}/{REGISTRY_TABLE}")
+    wide = cut_lineage(ind.all_indicators(d.daily_summary(ins.listed_bars(bars, stored_registry))))
+    for table, df in _result_tables(wide).items():
+        store.replace_history(df, f"{target}/{table}")
+    store.replace_table(_newest(wide).drop("age"), f"{target}/{RECENT}", bucketed=True)
     mark = bars.agg(F.max("received_at")).first()[0]
-    write_progress(spark, target, mark)
+    write_progress(spark, target, mark, list_date, stored_registry.agg(F.max("id")).first()[0])
 
 
-def refresh(spark: SparkSession, raw: DataFrame, target: str) -> int:
-    """Apply lines received after the stored progress mark; returns the lines applied."""
-    done = read_progress(spark, target)
-    for table in (INDICATORS, *RESULT_TABLES):
-        store.open_for_update(spark, f"{target}/{table}")
-    extend_bar_store(spark, raw, f"{target}/{BARS}")
-    new = cut_lineage(parse_minute_bars(received_between(raw, done)).select("symbol", "datetime", "date", "received_at"))
-    if new.isEmpty():
-        return 0
+def take_in_lists(spark: SparkSession, lists: DataFrame, target: str):
+    """Merge constituent lists after the last one taken in into the stored registry; returns the last list date.
+
+    Stored instruments keep their rows and ids.
+    """
+    done = read_progress(spark, target, "list_date")
+    later = lists if done is None else lists.where(F.col("list_date") > F.lit(done))
+    last = later.agg(F.max("list_date")).first()[0]
+    if last is None:
+        return done
+    path = f"{target}/{REGISTRY_TABLE}"
+    store.replace_safely(ins.merge_instruments(store.read_table(spark, path), later), path)
+    return last
+
+
+def _days_to_compute(spark: SparkSession, target: str, new: DataFrame) -> DataFrame:
+    """Daily bars of all days with new lines, and of the whole history of newly registered symbols."""
+    last_id = F.lit(read_progress(spark, target, "last_id") or 0)
     registry = store.read_table(spark, f"{target}/{REGISTRY_TABLE}")
-    touched_days = (
-        ins.listed_bars(new.where(F.col("datetime").isNotNull()), registry).select("symbol", "date").distinct()
+    touched = cut_lineage(
+        ins.listed_bars(new.where(F.col("datetime").isNotNull()), registry.where(F.col("id") <= last_id))
+        .select("symbol", "date").distinct()
     )
-    touched_symbols = touched_days.select("symbol").distinct()
-    buckets = touched_symbols.select(store.bucket_of("symbol").alias(store.BUCKET)).distinct()
-
-    touched_days = cut_lineage(touched_days)
     bars = read_bar_store(spark, f"{target}/{BARS}", with_month=True)
-    # Only the touched months are read (a literal filter on the partition column),
-    # then only the touched days of the touched symbols are kept.
-    months = store.partition_values(touched_days.select(bar_month().alias(MONTH)), MONTH)
-    day_bars = (
-        bars.where(F.col(MONTH).isin(months))
-        .join(touched_days, ["symbol", "date"], "left_semi")
-        .select(*BAR_COLUMNS)
+    # A literal filter on the partition column: only the touched months are read.
+    months = store.partition_values(touched.select(bar_month().alias(MONTH)), MONTH)
+    needed = bars.where(F.col(MONTH).isin(months)).join(touched, ["symbol", "date"], "left_semi").select(*BAR_COLUMNS)
+    added = registry.where(F.col("id") > last_id)
+    if not added.isEmpty():
+        needed = needed.unionByName(ins.listed_bars(bars, added).select(*BAR_COLUMNS))
+    return cut_lineage(d.ohlcv(d.timed_bars(needed), ["symbol", "date"]))
+
+
+def _recompute(spark: SparkSession, target: str, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Wide rows from each symbol's first day in ``days`` on, and the rows before it that they build on."""
+    recent = store.read_table(spark, f"{target}/{RECENT}")
+    last = recent.groupBy("symbol").agg(F.max("date").alias("last"))
+    starts = cut_lineage(
+        days.groupBy("symbol").agg(F.min("date").alias("start")).join(last, "symbol", "left")
+        .select("symbol", "start", F.coalesce(F.col("last") >= F.col("start"), F.lit(False)).alias("late"))
     )
-    fresh_days = d.ohlcv(d.timed_bars(day_bars), ["symbol", "date"])
-    stored = store.read_buckets(spark, f"{target}/daily_summary", buckets).select(
-        "symbol", "date", "open", "high", "low", "close", "volume"
+    # Only symbols with a day before their newest one need their stored history.
+    late = starts.where("late")
+    history = store.read_buckets(
+        spark, f"{target}/{INDICATORS}", late.select(store.bucket_of("symbol").alias(store.BUCKET))
+    ).join(late, "symbol")
+    earlier = recent.join(starts.where("NOT late"), "symbol").select(*RECENT_COLUMNS).unionByName(
+        history.where("date < start").select(*RECENT_COLUMNS)
     )
-    days = stored.join(fresh_days.select("symbol", "date"), ["symbol", "date"], "left_anti").unionByName(fresh_days)
-    daily = d.with_changes(days).select(*d.DAILY_COLUMNS)
-    _publish_buckets(ind.all_indicators(daily), target, full=False)
-    mark = new.agg(F.max("received_at")).first()[0]
-    write_progress(spark, target, mark)
-    return int(new.count())
+    before = cut_lineage(_newest(earlier))
+    later = history.where("date >= start").join(days, ["symbol", "date"], "left_anti")
+    bar = ["symbol", "date", "open", "high", "low", "close", "volume"]
+    # The row before the first new one carries the running volume; those before it add nothing.
+    carried = F.when(F.col("age") == 1, F.col("obv")).otherwise(F.lit(0.0))
+    series = before.select(*bar, carried.alias("carried")).unionByName(
+        later.select(*bar).unionByName(days.select(*bar)), allowMissingColumns=True
+    )
+    obv = F.sum(F.coalesce("carried", signed_volume(), F.lit(0.0))).over(running())
+    wide = ind.all_indicators(d.with_changes(series), obv, keep=["carried"]).where(F.col("carried").isNull())
+    return cut_lineage(store.with_parts(wide.drop("carried"))), before
+
+
+def refresh(spark: SparkSession, raw: DataFrame, target: str, lists: DataFrame | None = None) -> int:
+    """Apply lines and constituent lists that came after the stored marks; returns the lines applied.
+
+    A symbol that a new list registers appears with its whole history.
+    """
+    done = read_progress(spark, target)
+    for table in (INDICATORS, RECENT, REGISTRY_TABLE, *RESULT_TABLES):
+        store.open_for_update(spark, f"{target}/{table}")
+    extend_bar_store(spark, raw, f"{target}/{BARS}")
+    list_date = read_progress(spark, target, "list_date") if lists is None else take_in_lists(spark, lists, target)
+    new = received_between(read_bar_store(spark, f"{target}/{BARS}"), done)
+    applied, mark = new.agg(F.count(F.lit(1)), F.max("received_at")).first()
+    days = _days_to_compute(spark, target, new)
+    if not days.isEmpty():
+        wide, before = _recompute(spark, target, days)
+        changed = wide.groupBy("symbol").agg(F.min("date").alias("start"))
+        stored = store.read_table(spark, f"{target}/{INDICATORS}").where(store.in_parts_of(wide)).join(changed, "symbol", "left")
+        kept = stored.where(F.col("start").isNull() | (F.col("date") < F.col("start")))
+        parts = cut_lineage(kept.select(*ind.ALL_INDICATOR_COLUMNS).unionByName(wide.select(*ind.ALL_INDICATOR_COLUMNS)))
+        for table, df in _result_tables(parts).items():
+            store.replace_safely(store.with_parts(df), f"{target}/{table}")
+        buckets = wide.select(store.BUCKET)
+        others = store.read_buckets(spark, f"{target}/{RECENT}", buckets).join(changed, "symbol", "left_anti")
+        newest = _newest(before.select(*RECENT_COLUMNS).unionByName(wide.select(*RECENT_COLUMNS))).drop("age")
+        store.replace_buckets(others.select(*RECENT_COLUMNS).unionByName(newest), f"{target}/{RECENT}")
+    last_id = store.read_table(spark, f"{target}/{REGISTRY_TABLE}").agg(F.max("id")).first()[0]
+    write_progress(spark, target, mark or done, list_date, last_id)
+    return applied
 
 
 def stored_indicators(spark: SparkSession, target: str) -> DataFrame:

@@ -10,6 +10,7 @@ scheduled job would call them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.operators import approx as ap
 from candlewick.operators import backtest
@@ -394,6 +395,24 @@ def incremental_bar_refresh(spark: SparkSession, tables: str, cut=None, target:
     return inc.stored_indicators(spark, target)
 
 
+def constituent_list_refresh(spark: SparkSession, tables: str, list_date=None, cut=None, target: str | None = None) -> DataFrame:
+    """Run on constituent lists up to ``list_date`` and lines up to ``cut``, then take in the rest of both.
+
+    Companies listed later enter the stored registry and results with their full
+    history.  By default the last list is left for the second run, and no line is.
+    """
+    target = target or scratch_path(spark, "list_refresh")
+    raw, published = raw_lines(spark, tables), lists(spark, tables)
+    if list_date is None:
+        dates = published.select("list_date").distinct().orderBy(F.desc("list_date")).limit(2).collect()
+        list_date = dates[1][0] if len(dates) == 2 else None
+    earlier = published.where(F.lit(False) if list_date is None else F.col("list_date") <= F.lit(list_date).cast("date"))
+    known = ins.merge_instruments(registry(spark, tables), earlier)
+    inc.initial_run(spark, raw, known, target, until=cut, list_date=earlier.agg(F.max("list_date")).first()[0])
+    inc.refresh(spark, raw, target, published)
+    return inc.stored_indicators(spark, target)
+
+
 def daily_summary_upsert(spark: SparkSession, tables: str, cut=None, target: str | None = None) -> DataFrame:
     """Store the daily summary of lines up to ``cut``, merge in the recomputation over all lines."""
     target = target or scratch_path(spark, "daily_upsert")

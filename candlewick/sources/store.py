@@ -1,8 +1,9 @@
 """Result store: Parquet tables in one folder, replaced or bucket-updated per run.
 
-Tables keyed by symbol are partitioned by a hash bucket of the symbol, so an
-incremental run rewrites only the buckets of the symbols it touched (dynamic
-partition overwrite) instead of the whole table.  A table counts as present when
+Tables keyed by symbol are partitioned by a hash bucket of the symbol, and those
+with a long history by the year of the date as well, so an incremental run
+rewrites only the parts it touched (dynamic partition overwrite) instead of the
+whole table.  A table counts as present when
 it holds data; files of a write that never committed lie in hidden folders and
 do not count, and the optional ``_SUCCESS`` marker plays no part.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candlewick.session import scratch_path
 
-BUCKET = "bucket"
+BUCKET, YEAR = "bucket", "year"
 DEFAULT_BUCKETS = 16
 
 
@@ -67,12 +68,14 @@ def open_for_update(spark: SparkSession, path: str) -> bool:
 
 
 def _overwrite(rows: DataFrame, path: str) -> None:
-    """Replace the table, or only the buckets in ``rows`` where it is bucketed."""
-    if BUCKET not in rows.columns:
+    """Replace the table, or only the parts that ``rows`` belong to where it is partitioned."""
+    parts = [c for c in (YEAR, BUCKET) if c in rows.columns]
+    if not parts:
         rows.write.mode("overwrite").parquet(path)
         return
-    writer = rows.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(BUCKET).parquet(path)
+    # Rebalancing gathers the rows of a part, and splits one that is much larger than the others.
+    writer = rows.hint("rebalance", *[F.col(c) for c in parts]).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
 def replace_safely(df: DataFrame, path: str) -> None:
@@ -94,6 +97,28 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def with_parts(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Daily rows with the year and the bucket that a table with a long history is partitioned by."""
+    return df.withColumn(YEAR, F.year("date")).withColumn(BUCKET, bucket_of("symbol", buckets))
+
+
+def in_parts_of(rows: DataFrame) -> Column:
+    """A literal filter on exactly the years and buckets in ``rows``, of which there are few."""
+    years: dict[int, list[int]] = {}
+    for bucket, year in rows.select(BUCKET, YEAR).distinct().collect():
+        years.setdefault(bucket, []).append(year)
+    found = F.lit(False)
+    for bucket, its_years in years.items():
+        found = found | ((F.col(BUCKET) == bucket) & F.col(YEAR).isin(its_years))
+    return found
+
+
+def replace_history(df: DataFrame, path: str) -> None:
+    """Write daily rows as the whole new content of a table partitioned by year and bucket."""
+    rows = with_parts(df)
+    rows.hint("rebalance", F.col(YEAR), F.col(BUCKET)).write.mode("overwrite").partitionBy(YEAR, BUCKET).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, bucketed: bool = False, buckets: int = DEFAULT_BUCKETS) -> None:
     """Write ``df`` as the whole new content of the table at ``path``."""
     # Result tables hold daily rows (small next to the bars); one file per bucket.
