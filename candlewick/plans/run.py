@@ -4,8 +4,8 @@ One run: replay the constituent lists into the instrument registry, parse the
 minute bars, keep bars of registered symbols, roll them up to daily rows,
 compute all five indicators in one window pass, and publish the registry and
 six result tables into a result store, each replacing its previous contents.
-Row counts of every stage are taken with ``DataFrame.observe`` while the data
-is being written, so counting costs no extra pass.
+Row counts are taken from the committed files, whose footers hold them, so tasks
+that were repeated during a write never count twice.
 
 The run is a sequence of steps, each ending in one table write; a caller may
 stop after any step.  Starting again on the same input yields the state of one
@@ -17,9 +17,10 @@ replaced.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,7 +44,6 @@ PERIODS = {"moving_average": 50, "rsi": 14, "atr": 14}
 REGISTRY_TABLE = "registry"
 WIDE_TABLE = "indicators"
 AUDIT_TABLE = "row_audit"
-AUDIT_SCHEMA = T.StructType([T.StructField("stage", T.StringType(), False), T.StructField("rows", T.LongType(), False)])
 
 
 def result_projection(wide: DataFrame, table: str) -> DataFrame:
@@ -57,32 +57,26 @@ def result_projection(wide: DataFrame, table: str) -> DataFrame:
     return wide.select(*cols)
 
 
-def publish(wide: DataFrame, target: str) -> dict[str, int]:
+def publish(wide: DataFrame, target: str) -> None:
     """Write the six result tables from the wide rows, replacing earlier contents.
 
-    The wide rows are stored first, so they are computed once.  Returns the
-    rows written per table, observed during the writes.
+    The wide rows are stored first, so they are computed once.
     """
     store.replace_table(wide, f"{target}/{WIDE_TABLE}")
     wide = store.read_table(wide.sparkSession, f"{target}/{WIDE_TABLE}")
-    counts = {}
     for table in RESULT_TABLES:
-        obs = Observation(f"publish_{table}")
-        store.replace_table(result_projection(wide, table).observe(obs, F.count(F.lit(1)).alias("rows")), f"{target}/{table}")
-        counts[table] = int(obs.get["rows"])
-    return counts
+        store.replace_table(result_projection(wide, table), f"{target}/{table}")
+
+
+def row_counts(frames: dict[str, DataFrame], name: str) -> DataFrame:
+    """Rows of each frame, by its name in column ``name``; for stored tables only file footers are read."""
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias(name), "rows") for stage, df in frames.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def stored_row_counts(spark: SparkSession, target: str) -> DataFrame:
     """Rows held by each result table after publishing, read back from the store."""
-    parts = [
-        store.read_table(spark, f"{target}/{table}").select(F.lit(table).alias("table_name"))
-        for table in RESULT_TABLES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    return row_counts({table: store.read_table(spark, f"{target}/{table}") for table in RESULT_TABLES}, "table_name")
 
 
 @dataclass
@@ -92,7 +86,6 @@ class AnalyticsRun:
     spark: SparkSession
     tables: str
     target: str
-    counts: dict[str, int] = field(default_factory=dict)
 
     def registry_source(self) -> DataFrame:
         """The registry to merge into: the store's if a run committed one, else the input table."""
@@ -105,47 +98,41 @@ class AnalyticsRun:
         """Run step by step; yields the name of each table right after it is written."""
         spark = self.spark
         lists = t.read_table(spark, self.tables, t.CONSTITUENT_LISTS)
-        lists_obs = Observation("constituent_rows")
-        lists = lists.observe(lists_obs, F.count(F.lit(1)).alias("rows"))
-
-        registry = ins.merge_instruments(self.registry_source(), lists)
-        reg_obs = Observation("registry")
-        store.replace_safely(registry.observe(reg_obs, F.count(F.lit(1)).alias("rows")), f"{self.target}/{REGISTRY_TABLE}")
-        self.counts["constituent_rows"] = int(lists_obs.get["rows"])
-        self.counts["registry"] = int(reg_obs.get["rows"])
+        store.replace_safely(ins.merge_instruments(self.registry_source(), lists), f"{self.target}/{REGISTRY_TABLE}")
         yield REGISTRY_TABLE
 
-        bars_obs = Observation("bars")
-        bars = parse_minute_bars(t.read_lines(spark, self.tables))
-        # Join against the registry as stored: its file size lets Spark broadcast it
-        # under the broadcast threshold, so the bars are filtered where they are
-        # read instead of being shuffled by symbol.
-        stored_registry = store.read_table(spark, f"{self.target}/{REGISTRY_TABLE}")
-        listed = ins.listed_bars(bars, stored_registry).observe(bars_obs, F.count(F.lit(1)).alias("rows"))
         # The wide rows are written once; the six result tables are column-pruned
         # reads of that table, so the bars are scanned and aggregated only once.
-        store.replace_table(ind.all_indicators(d.daily_summary(listed)), f"{self.target}/{WIDE_TABLE}")
-        self.counts["bars"] = int(bars_obs.get["rows"])
+        store.replace_table(ind.all_indicators(d.daily_summary(self.listed_bars())), f"{self.target}/{WIDE_TABLE}")
         wide = store.read_table(spark, f"{self.target}/{WIDE_TABLE}")
         self.wide = wide
         yield WIDE_TABLE
         for table in RESULT_TABLES:
-            obs = Observation(f"publish_{table}")
-            store.replace_table(
-                result_projection(wide, table).observe(obs, F.count(F.lit(1)).alias("rows")),
-                f"{self.target}/{table}",
-            )
-            self.counts[table] = int(obs.get["rows"])
+            store.replace_table(result_projection(wide, table), f"{self.target}/{table}")
             yield table
 
         store.replace_table(self.audit(), f"{self.target}/{AUDIT_TABLE}")
         yield AUDIT_TABLE
 
+    def listed_bars(self) -> DataFrame:
+        """Parsed bars of registered symbols.
+
+        They are joined with the registry as stored: its file size lets Spark
+        broadcast it under the broadcast threshold, so the bars are filtered where
+        they are read instead of being shuffled by symbol.
+        """
+        bars = parse_minute_bars(t.read_lines(self.spark, self.tables))
+        return ins.listed_bars(bars, store.read_table(self.spark, f"{self.target}/{REGISTRY_TABLE}"))
+
     def audit(self) -> DataFrame:
-        stages = ["constituent_rows", "registry", "bars", *RESULT_TABLES]
-        rows = [(s, self.counts[s]) for s in stages]
-        rows.append(("total", sum(c for _, c in rows)))
-        return self.spark.createDataFrame(rows, AUDIT_SCHEMA)
+        """Rows of every stage and their total.  Bars are counted by one narrow scan of their file names."""
+        stages = {
+            "constituent_rows": t.read_table(self.spark, self.tables, t.CONSTITUENT_LISTS),
+            "registry": store.read_table(self.spark, f"{self.target}/{REGISTRY_TABLE}"),
+            "bars": self.listed_bars(),
+        } | {table: store.read_table(self.spark, f"{self.target}/{table}") for table in RESULT_TABLES}
+        counts = row_counts(stages, "stage")
+        return counts.rollup("stage").agg(F.sum("rows").alias("rows")).select(F.coalesce("stage", F.lit("total")).alias("stage"), "rows")
 
     def run(self) -> DataFrame:
         for _ in self.steps():
@@ -161,7 +148,7 @@ def analytics_run(spark: SparkSession, tables: str, target: str) -> DataFrame:
 def run_row_audit(spark: SparkSession, tables: str, target: str) -> DataFrame:
     r = AnalyticsRun(spark, tables, target)
     r.run()
-    return r.audit()
+    return store.read_table(spark, f"{target}/{AUDIT_TABLE}")
 
 
 def rerun_after_stop(spark: SparkSession, tables: str, target: str, stop_after: int) -> DataFrame:

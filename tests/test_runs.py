@@ -59,6 +59,17 @@ def test_row_audit_total(spark, tables, scratch):
     assert audit["daily_summary"] == audit["obv"] == audit["rsi"]
 
 
+def test_repeated_writes_count_once(spark, tables, scratch):
+    run = runs.AnalyticsRun(spark, tables, scratch)
+    run.run()
+    once = rows_of(run.audit())
+    # A wide table in more files and a stage run again: the counts are those of the committed rows.
+    store.replace_table(runs.result_projection(run.wide.repartition(7), "obv"), f"{scratch}/obv")
+    for _, step in zip(range(3), run.steps()):
+        pass
+    assert rows_of(run.audit()) == once == rows_of(store.read_table(spark, f"{scratch}/{runs.AUDIT_TABLE}"))
+
+
 def test_incremental_refresh_equals_full_run(spark, tables, scratch):
     refreshed = jobs.incremental_bar_refresh(spark, tables, target=os.path.join(scratch, "inc"))
     full = jobs.analytics_run(spark, tables, target=os.path.join(scratch, "full"))
