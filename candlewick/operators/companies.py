@@ -29,6 +29,17 @@ def _latest(value: Column, keys: list[str]) -> Column:
     return F.last(value, ignorenulls=True).over(w)
 
 
+def with_shares(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    """Rows (``isin_code``, ``date``, ``close``) with the company's number of shares on that date.
+
+    Rows without a close or a positive number of shares are left out.
+    """
+    # Share counts enter each company's dates as rows of their own and are carried forward.
+    counts = shares.where(F.col("shares").isNotNull()).select("isin_code", F.col("valid_from").alias("date"), "shares")
+    held = rows.unionByName(counts, allowMissingColumns=True).withColumn("shares", _latest(F.col("shares"), ["isin_code"]))
+    return held.where(F.col("close").isNotNull() & (F.col("shares") > 0))
+
+
 def index_level(daily: DataFrame, lists: DataFrame, shares: DataFrame) -> DataFrame:
     """Capitalisation-weighted level of the index, starting from 1000.
 
@@ -48,12 +59,9 @@ def index_level(daily: DataFrame, lists: DataFrame, shares: DataFrame) -> DataFr
         .join(listed_companies(lists), ["list_date", "symbol"])
         .select("isin_code", "date", "close", "prev_close")
     )
-    # Share counts enter each company's dates as rows of their own and are carried forward.
-    counts = shares.where(F.col("shares").isNotNull()).select("isin_code", F.col("valid_from").alias("date"), "shares")
-    held = members.unionByName(counts, allowMissingColumns=True).withColumn("shares", _latest(F.col("shares"), ["isin_code"]))
     weight = F.col("shares").cast("double")
     moves = (
-        held.where(F.col("close").isNotNull() & (F.col("shares") > 0))
+        with_shares(members, shares)
         .groupBy("date")
         .agg(
             F.count(F.lit(1)).alias("members"),

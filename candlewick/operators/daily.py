@@ -36,13 +36,12 @@ def first_last_keys(bars: DataFrame) -> tuple[Column, Column]:
     that still tie prefer the largest price, NULL lowest, so the pick never depends on the order rows arrive in.
     """
     o, c = F.col("open"), F.col("close")
-    if "received_at" in bars.columns:
-        received_us = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("received_at"))
-    else:
-        received_us = F.lit(0).cast("bigint")
+    # Differences of wall clock times are intervals, which never pass through the session time zone.
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    received = F.col("received_at") if "received_at" in bars.columns else epoch
     return (
-        F.struct(F.col("datetime").alias("t"), (-received_us).alias("r"), o.isNull().alias("n"), (-o).alias("v")),
-        F.struct(F.col("datetime").alias("t"), received_us.alias("r"), c.isNotNull().alias("n"), c.alias("v")),
+        F.struct(F.col("datetime").alias("t"), (epoch - received).alias("r"), o.isNull().alias("n"), (-o).alias("v")),
+        F.struct(F.col("datetime").alias("t"), received.alias("r"), c.isNotNull().alias("n"), c.alias("v")),
     )
 
 

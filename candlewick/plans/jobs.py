@@ -282,6 +282,16 @@ def sector_moving_average(spark: SparkSession, tables: str) -> DataFrame:
     return sec.sector_moving_average(daily_rows(spark, tables), registry(spark, tables))
 
 
+def sector_market_cap(spark: SparkSession, tables: str) -> DataFrame:
+    """Total market capitalisation per industry and date."""
+    return sec.sector_market_cap(daily_rows(spark, tables), registry(spark, tables), t.read_table(spark, tables, t.SHARE_COUNTS))
+
+
+def sector_weight(spark: SparkSession, tables: str) -> DataFrame:
+    """Weight of every symbol in its industry per date, by market capitalisation."""
+    return sec.sector_weight(daily_rows(spark, tables), registry(spark, tables), t.read_table(spark, tables, t.SHARE_COUNTS))
+
+
 # -- companies and trading rules ----------------------------------------------
 
 def index_level(spark: SparkSession, tables: str) -> DataFrame:

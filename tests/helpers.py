@@ -53,7 +53,7 @@ def assert_same_rows(actual, expected, columns=None):
 
 def duckdb_rows(folder, sql):
     con = duckdb.connect()
-    for t in ("minute_bars", "constituent_lists", "stock_registry", "bar_files"):
+    for t in ("minute_bars", "constituent_lists", "stock_registry", "bar_files", "share_counts"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     res = con.execute(sql)
     cols = [c[0] for c in res.description]

@@ -4,9 +4,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from candlewick.operators import backtest, companies
+from candlewick.operators import backtest, companies, sectors
 from candlewick.operators.daily import daily_summary
-from candlewick.sources.bars import BAR_SCHEMA
+from candlewick.sources.bars import BAR_SCHEMA, RAW_BAR_SCHEMA
+from candlewick.streaming.jobs import late_lines
 
 LISTS = "list_date date, row_no int, company_name string, industry string, symbol string, series string, isin_code string"
 DAYS = [date(2024, 1, 1) + timedelta(i) for i in range(6)]
@@ -71,3 +72,35 @@ def test_trades_open_and_close_a_day_after_the_signal(spark):
     wide = spark.createDataFrame(rows, "symbol string, date date, open double, close double, moving_average double")
     trades = sorted(tuple(r) for r in backtest.moving_average_trades(wide).collect())
     assert trades == [("A", DAYS[2], 3.0, DAYS[4], 0.0, -1.0), ("A", DAYS[5], 6.0, None, None, None)]
+
+
+def test_sector_weights_use_the_shares_in_force(spark):
+    daily = daily_summary(bars(spark, {"A": [10.0, 10.0, 0.0], "B": [30.0, 30.0, 5.0], "C": [1.0, 1.0, 1.0], "D": [9.0]}))
+    registry = spark.createDataFrame(
+        [("A", "Power", "IA"), ("B", "Power", "IB"), ("C", "Banks", "IC"), ("D", "Banks", "ID")], "symbol string, industry string, isin_code string"
+    )
+    shares = spark.createDataFrame(
+        [("IA", DAYS[0], 3), ("IA", DAYS[1], 9), ("IA", DAYS[1], 9), ("IB", DAYS[0], 1), ("IB", DAYS[1], None), ("IC", DAYS[1], 2)],
+        "isin_code string, valid_from date, shares long",
+    )
+    weights = {(r.symbol, r.date): r.weight for r in sectors.sector_weight(daily, registry, shares).collect()}
+    assert weights == {
+        ("A", DAYS[0]): 0.5, ("B", DAYS[0]): 0.5, ("A", DAYS[1]): 0.75, ("B", DAYS[1]): 0.25, ("B", DAYS[2]): 1.0,
+        ("C", DAYS[1]): 1.0, ("C", DAYS[2]): 1.0,
+    }
+    caps = {(r.industry, r.date): (r.symbols, r.market_cap) for r in sectors.sector_market_cap(daily, registry, shares).collect()}
+    assert caps[("Power", DAYS[1])] == (2, 120.0) and ("Banks", DAYS[0]) not in caps
+
+
+def test_receipt_order_does_not_depend_on_clock_changes(spark):
+    """In New York the clock skips from 02:00 to 03:00 on this day."""
+    day, bar = date(2024, 3, 8), datetime(2024, 3, 8, 10)
+    rows = [("A", bar, day, c, c, c, c, 1.0, datetime(2024, 3, 10, *at)) for c, at in ((1.0, (2, 40)), (2.0, (3, 10)))]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = daily_summary(spark.createDataFrame(rows, BAR_SCHEMA)).first()
+        late = late_lines(spark.createDataFrame([("A_minute.csv", "2024-03-10 01:30:00", *["1"] * 5, datetime(2024, 3, 10, 3, 30))], RAW_BAR_SCHEMA), 10)
+        assert (row.open, row.close, late.first().delay_seconds) == (2.0, 2.0, 7200)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
