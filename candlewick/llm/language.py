@@ -24,7 +24,7 @@ BUCKETS = 1 << 15
 TRAINING_ROWS = 20_000
 SWITCH_PENALTY = 6.0
 OTHER_SCRIPT = -30.0
-BYTES_AT_ONCE = 16 << 20
+BYTES_AT_ONCE = 2 << 20
 
 # Scripts by the first byte of their letters in UTF-8; what no range names counts as no letter.
 SCRIPT_RANGES = [
@@ -126,10 +126,10 @@ def _decode(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, penalty
     starts, lengths = starts[order], lengths[order]
     steps = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(steps), side="left")  # texts with more than n words
-    came_from = np.zeros(scores.shape, np.int8)
-    labels = np.zeros(len(scores), np.int8)
+    came_from = np.zeros(scores.shape, np.int16)
+    labels = np.zeros(len(scores), np.int16)
     best = np.zeros((len(starts), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    own = np.arange(scores.shape[1], dtype=np.int16)
     for n in range(steps):
         now = best[: active[n]]
         at = starts[: active[n]] + n
@@ -138,7 +138,7 @@ def _decode(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, penalty
         stay = now >= switched
         came_from[at] = np.where(stay, own, top[:, None])
         best[: active[n]] = np.where(stay, now, switched) + scores[at]
-    label = best.argmax(axis=1).astype(np.int8)
+    label = best.argmax(axis=1).astype(np.int16)
     for n in range(steps - 1, -1, -1):
         at = starts[: active[n]] + n
         labels[at] = label[: active[n]]

@@ -339,3 +339,12 @@ def test_runs_of_words_hash_alike_only_when_equal():
         hashes = passages.run_hashes(passages.word_hashes(words), length).tolist()
         assert len(hashes) == len(runs)
         assert len(set(zip(runs, hashes))) == len(set(runs)) == len(set(hashes))
+
+
+def test_more_languages_than_a_byte_holds(spark):
+    """150 made-up languages, each with a word of its own."""
+    own = ["".join(chr(97 + (i // 26**p) % 26) * 3 for p in range(2)) for i in range(150)]
+    texts = [" ".join([w] * 30) for w in own]
+    docs = table(spark, texts, lang=[f"l{i:03}" for i in range(150)])
+    found = language.language_spans(docs, language.learn_languages(docs))
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {i: f"l{i:03}" for i in range(150)}
