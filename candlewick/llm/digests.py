@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.common import written
+from candlewick.llm.common import once_each, written
 from candlewick.session import scratch_path
 
 INDEX_BUCKETS = 64
@@ -83,9 +83,15 @@ def mark_copies(docs: DataFrame, index: str, buckets: int = INDEX_BUCKETS) -> Da
 
 
 def drop_copies(docs: DataFrame, index: str) -> DataFrame:
-    """The rows of ``docs`` that :func:`mark_copies` keeps, with all their columns."""
-    gone = written(mark_copies(docs, index).where(~F.col("kept")).select("doc_id"), "copies")
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
+    """The rows of ``docs`` that :func:`mark_copies` keeps, each once, with all their columns.
+
+    Of rows that repeat both doc_id and text one stays; rows that share only the
+    doc_id are judged by their own texts.  Columns may have any names, and an
+    empty table gives no rows.
+    """
+    gone = written(mark_copies(docs, index).where(~F.col("kept")).select("doc_id", "text_sha256").distinct(), "copies")
+    same_text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == gone["text_sha256"]
+    return once_each(docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]) & same_text, "left_anti"))
 
 
 def new_index(spark: SparkSession) -> str:

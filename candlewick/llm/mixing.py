@@ -141,4 +141,5 @@ def repeat_by_mix(docs: DataFrame, **options) -> DataFrame:
     """
     used = mix_sources(docs, **options).where("taken > 0")
     times = written(used.groupBy("doc_id").agg(F.max(F.expr("taken div size")).alias("times")), "mix-times")
-    return docs.join(times, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    uses = times.select("doc_id", F.explode(F.sequence(F.lit(1), "times"))).select("doc_id")
+    return docs.join(uses, "doc_id").select(docs.columns)
