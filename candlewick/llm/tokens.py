@@ -33,7 +33,6 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.size = self.tokenizer.get_vocab_size()
         self.ids: dict[str, bytes] = {}
         # To a byte-level model a space and plain letters are one unit, for which it can be asked directly.
