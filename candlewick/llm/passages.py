@@ -1,20 +1,25 @@
-"""Find passages that documents share, whole or nearly.
-
-The tokens of a text are its five-word shingles.  Nearly equal passages have some
-23 words in a row in common.  So among the hashes of all runs of 16 words, they also
-share the smallest of eight neighbours there, a key of the text.  Texts without a key
-in common with another are set aside first.  Around the keys that are left, all tokens
-are looked up in the other texts, and a text stays a candidate only where enough of
-its tokens occur elsewhere; a common line shorter than a passage does not suffice.
-
-Candidates with a key in common are compared with the first of them.  Those that
-are not connected by that are compared with each other, so an unlike first text
-hides no pair.
+"""Find passages that documents share, whole or nearly, by compact windows.
+
+The tokens of a text are its five-word shingles.  Under one hash function the
+Cartesian tree over the tokens' hashes groups all stretches that have the same
+smallest token; a node that can hold a passage is a compact window.  Where the
+windows of several functions overlap by a passage, all passages in the overlap
+share the whole signature of smallest tokens.
+
+Texts without a window in common with another are set aside first.  The others
+are candidates where they agree under three functions at once.  The nine functions
+form a square, and the threes are its twelve lines: rows, columns and wrapped
+diagonals.  Any five functions hold one, so passages that agree under five meet.
+
+Of the texts that share a signature, all are compared with the first.  Where that
+leaves some of them unconnected, more of them are compared with all others, four
+times as many each time, so an unlike first text hides no pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +29,21 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.common import map_batches, text_rows, words_of, written
 from candlewick.llm.components import components
+from candlewick.llm.mixing import word_count
 
 SHINGLE = 5
 PASSAGE_WORDS = 50
-RUN = 16
-NEIGHBOURS = 8
 SIMILARITY = 0.8
-MIXER = np.uint64(0x9E3779B97F4A7C15)
+SIDE = 3
+FUNCTIONS = SIDE * SIDE
+MIXERS = np.random.default_rng(1).integers(1 << 63, size=FUNCTIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+ROWS = [[SIDE * row + place for place in range(SIDE)] for row in range(SIDE)]
+SLOPES = [[SIDE * row + (row * slope + start) % SIDE for row in range(SIDE)] for slope in range(SIDE) for start in range(SIDE)]
+THREES = ROWS + SLOPES
+MORE_FIRSTS = 4
 BASE = np.uint64(0x27BB2EE687B0B0FD)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+LINKS = "first_doc long, other_doc long, first_word long, other_word long, n_words long"
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -52,50 +63,64 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return runs * np.cumprod(np.full(len(runs), INVERSE))
 
 
-def tokens_and_runs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every shingle of a text in lower case, and of every run of ``RUN`` words, in order."""
-    hashes = word_hashes(words_of(text.lower()))
-    tokens, runs = (run_hashes(hashes, length) for length in (SHINGLE, RUN))
-    return tokens.view(np.int64), ((runs ^ (runs >> np.uint64(31))) * MIXER).view(np.int64)
+def tokens_of(text: bytes) -> np.ndarray:
+    """The hash of every shingle of a text in lower case, in order."""
+    return run_hashes(word_hashes(words_of(text.lower())), SHINGLE)
 
 
-def smallest_neighbours(runs: np.ndarray) -> np.ndarray:
-    """The keys of a text: the smallest of every ``NEIGHBOURS`` hashes in a row, each value once."""
-    low, span = runs, 1
-    while span < NEIGHBOURS:
-        low, span = np.minimum(low[:-span], low[span:]), 2 * span
-    return np.unique(low)
+def smallest_tokens(tokens: np.ndarray, width: int, functions: int = FUNCTIONS) -> np.ndarray:
+    """For each function, the smallest hash of every ``width`` tokens in a row.
+
+    Equal values in a row are one compact window: the nodes of the Cartesian tree
+    that span ``width`` tokens are the tokens that are smallest somewhere here.
+    """
+    low = (tokens ^ (tokens >> np.uint64(31))) * MIXERS[:functions, None]
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        low, span = np.minimum(low[:, :-step], low[:, step:]), span + step
+    return low
 
 
-def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
-    """``token, doc_id, n_words``: the keys of every text that is long enough."""
+def _windows(docs: DataFrame, width: int) -> DataFrame:
+    """``hash, doc_id`` of the compact windows of every text under the first functions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for keys, texts in text_rows(batch):
                 found = []
                 for key, text in zip(keys, texts):
-                    tokens, runs = tokens_and_runs(text or b"")
+                    tokens = tokens_of(text or b"")
                     if len(tokens) >= width:
-                        low = smallest_neighbours(runs)
-                        found.append((low, np.full(len(low), key), np.full(len(low), len(tokens) + SHINGLE - 1)))
+                        hashes = np.unique(smallest_tokens(tokens, width, SIDE))
+                        found.append((hashes.view(np.int64), np.full(len(hashes), key)))
                 if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["token", "doc_id", "n_words"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["hash", "doc_id"])
 
-    return map_batches(docs.select("doc_id", "text"), run, "token long, doc_id long, n_words long")
+    return map_batches(docs.select("doc_id", "text"), run, "hash long, doc_id long")
 
 
-def _in_other_texts(tokens: DataFrame) -> DataFrame:
-    """``doc_id, known``: the tokens of each text that another one has too."""
-    shared = tokens.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    return tokens.join(shared.select("token"), "token").groupBy("doc_id").agg(F.collect_list("token").alias("known"))
+def signatures(tokens: np.ndarray, known: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of the passages that have a known window, each with the first and last place where one begins."""
+    low = smallest_tokens(tokens, width)
+    at = np.flatnonzero(np.isin(low[:SIDE], known).any(axis=0))
+    low = low[:, at]
+    keys, places = [], []
+    for number, (a, b, c) in enumerate(THREES):
+        key = ((low[a] * BASE + low[b]) * BASE + low[c]) * BASE + np.uint64(number)
+        edge = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
+        keys.append(key[edge])
+        places.append(np.stack([at[edge], at[np.r_[edge[1:], len(key)][: len(edge)] - 1]]))
+    keys, (first, last) = np.concatenate(keys), np.concatenate(places, axis=1)
+    different, group = np.unique(keys, return_inverse=True)
+    low_end, high_end = np.full(len(different), len(tokens)), np.zeros(len(different), np.int64)
+    np.minimum.at(low_end, group, first)
+    np.maximum.at(high_end, group, last)
+    return different.view(np.int64), low_end, high_end
 
 
-def _from_known(
-    docs: DataFrame, known: DataFrame, find: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]], schema: str
-) -> DataFrame:
-    """Rows of ``doc_id`` and what ``find`` makes of the tokens and runs of a text and the hashes known from others."""
-    names = [field.split()[0] for field in schema.split(", ")]
+def _signatures(docs: DataFrame, known: DataFrame, width: int) -> DataFrame:
+    """``key, doc_id, first, last``: signatures of texts, and where passages with each begin."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,21 +128,13 @@ def _from_known(
                 part = batch.slice(start, 64)
                 ids, texts = next(text_rows(part))
                 found = []
-                for key, text, shared in zip(ids, texts, part.column(part.schema.get_field_index("known"))):
-                    columns = find(*tokens_and_runs(text), shared.values.to_numpy())
-                    found.append((np.full(len(columns[0]), key), *columns))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
-
-    return map_batches(docs.where("text IS NOT NULL").select("doc_id", "text").join(known, "doc_id"), run, schema)
-
+                for doc, text, shared in zip(ids, texts, part.column(part.schema.get_field_index("known"))):
+                    keys, *places = signatures(tokens_of(text), shared.values.to_numpy().view(np.uint64), width)
+                    found.append((keys, np.full(len(keys), doc), *places))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["key", "doc_id", "first", "last"])
 
-def tokens_around(tokens: np.ndarray, runs: np.ndarray, known: np.ndarray, reach: int) -> np.ndarray:
-    """The different tokens at most ``reach`` places from a known run."""
-    at = np.flatnonzero(np.isin(runs, known))
-    edges = np.zeros(len(tokens) + 1, np.int64)
-    np.add.at(edges, np.maximum(at - reach, 0), 1)
-    np.add.at(edges, np.minimum(at + reach + 1, len(tokens)), -1)
-    return np.unique(tokens[np.cumsum(edges[:-1]) > 0])
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(known, "doc_id")
+    return map_batches(texts, run, "key long, doc_id long, first long, last long")
 
 
 def in_dense_stretch(hits: np.ndarray, width: int, share: float) -> np.ndarray:
@@ -132,22 +149,39 @@ def in_dense_stretch(hits: np.ndarray, width: int, share: float) -> np.ndarray:
     return np.cumsum(edges)[:-1] > 0
 
 
-def shared_stretches(
-    tokens: np.ndarray, runs: np.ndarray, known: np.ndarray, width: int, similarity: float
-) -> tuple[np.ndarray, ...]:
-    """Keys by which a text may share a passage, the first and last token of the stretch around each, and if it is dense.
+def _in_dense_stretches(docs: DataFrame, members: DataFrame, width: int, share: float) -> DataFrame:
+    """The rows of ``members`` whose passages lie where enough tokens of their text occur in others of these texts.
 
-    Of two similar passages both have at least the share ``similarity`` of
-    their tokens in common, and one of them, the dense one, has more.
+    A line that many texts share gives them common signatures, but what stands
+    around it is their own, so they need not be compared.
     """
-    hits = np.isin(tokens, known)
-    inside = in_dense_stretch(hits, width, similarity)
-    dense = in_dense_stretch(hits, width, 2 * similarity / (1 + similarity))
-    edges = np.flatnonzero(np.diff(np.r_[False, inside, False]))
-    at = np.flatnonzero((inside & hits)[: len(runs)] & np.isin(runs, smallest_neighbours(runs)))
-    stretch = np.searchsorted(edges[::2], at, side="right") - 1
-    keys, stretch, is_dense = np.unique(np.stack([runs[at], stretch, dense[at]]), axis=1)
-    return keys, edges[::2][stretch], edges[1::2][stretch] - 1, is_dense.astype(bool)
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, texts in text_rows(batch):
+                found = [np.unique(tokens_of(text)).view(np.int64) for text in texts]
+                keys = np.repeat(np.array(ids, np.int64), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(keys)], ["token", "doc_id"])
+
+    def dense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 64):
+                part = batch.slice(start, 64)
+                ids, texts = next(text_rows(part))
+                found = []
+                for doc, text, known in zip(ids, texts, part.column(part.schema.get_field_index("known"))):
+                    hits = np.isin(tokens_of(text).view(np.int64), known.values.to_numpy())
+                    edges = np.flatnonzero(np.diff(np.r_[False, in_dense_stretch(hits, width, share), False]))
+                    found.append((np.full(len(edges) // 2, doc), edges[::2], edges[1::2]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["doc_id", "start", "end"])
+
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text")
+    rows = written(map_batches(texts.join(members.select("doc_id").distinct(), "doc_id"), tokens, "token long, doc_id long"), "tokens")
+    known = rows.join(_in_several(rows, "token"), "token").groupBy("doc_id").agg(F.collect_list("token").alias("known"))
+    stretches = written(map_batches(texts.join(known, "doc_id"), dense, "doc_id long, start long, end long"), "dense-stretches")
+    one, other = members.alias("one"), stretches.alias("other")
+    inside = F.expr(f"one.doc_id = other.doc_id AND start <= last AND first + {width} <= end")
+    return one.join(other, inside, "left_semi")
 
 
 def _longest_stretch(hits: np.ndarray, share: float) -> tuple[int, int]:
@@ -159,22 +193,46 @@ def _longest_stretch(hits: np.ndarray, share: float) -> tuple[int, int]:
     return (int(inside[0]), int(inside[-1])) if len(inside) else (0, -1)
 
 
+def _dense_stretches(hits: np.ndarray, share: float, width: int) -> Iterator[tuple[int, int]]:
+    """First and last token of stretches of ``width`` tokens or more with enough hits: the longest, then those beside it."""
+    rest = [(0, len(hits))]
+    while rest:
+        left, end = rest.pop()
+        if end - left >= width:
+            first, last = _longest_stretch(hits[left:end], share)
+            if last - first + 1 >= width:
+                yield left + first, left + last
+                rest += [(left, left + first), (left + last + 1, end)]
+
+
+def _similar_stretches(a: np.ndarray, b: np.ndarray, width: int, similarity: float) -> Iterator[tuple[int, int, int, int]]:
+    share = 2 * similarity / (1 + similarity)  # of each side, when both are equally long
+    for b_first, b_last in _dense_stretches(np.isin(b, a), share, width):
+        inside = b[b_first : b_last + 1]
+        for a_first, a_last in _dense_stretches(np.isin(a, inside), share, width):
+            part = a[a_first : a_last + 1]
+            first, last = _longest_stretch(np.isin(inside, part), share)
+            other = inside[first : last + 1]
+            if len(other) >= width and len(np.intersect1d(part, other)) >= similarity * len(np.union1d(part, other)):
+                yield a_first, a_last, b_first + first, b_first + last
+
+
 def shared_passage(one: bytes, other: bytes, width: int, similarity: float) -> tuple[int, int, int, int] | None:
     """The longest passage two stretches of text share: first and last token in each, or None.
 
     Both sides have at least ``width`` tokens, and the Jaccard similarity of
-    their sets of tokens is at least ``similarity``.  Where the longest candidate
-    is not similar enough, a verbatim repeat of ``width`` tokens still counts.
+    their sets of tokens is at least ``similarity``.  Every dense stretch of either
+    text is tried; where none is similar enough, a verbatim repeat of ``width``
+    tokens still counts.
     """
     a, b = (run_hashes(word_hashes(words_of(text)), SHINGLE) for text in (one, other))
-    share = 2 * similarity / (1 + similarity)  # of each side, when both are equally long
-    b_first, b_last = _longest_stretch(np.isin(b, a), share)
-    inside = b[b_first : b_last + 1]
-    a_first, a_last = _longest_stretch(np.isin(a, inside), share)
-    same = np.intersect1d(a[a_first : a_last + 1], inside)
-    union = len(np.union1d(a[a_first : a_last + 1], inside))
-    if min(a_last - a_first, b_last - b_first) + 1 >= width and len(same) >= similarity * union:
-        return a_first, a_last, b_first, b_last
+    if min(np.isin(a, b).sum(), np.isin(b, a).sum()) < 2 * similarity / (1 + similarity) * width:
+        return None
+    found = list(_similar_stretches(a, b, width, similarity))
+    if not found:
+        found = [(*ends[2:], *ends[:2]) for ends in _similar_stretches(b, a, width, similarity)]
+    if found:
+        return max(found, key=lambda ends: min(ends[1] - ends[0], ends[3] - ends[2]))
     _, a_at, b_at = np.intersect1d(*(run_hashes(tokens, width) for tokens in (a, b)), return_indices=True)
     return (int(a_at[0]), int(a_at[0]) + width - 1, int(b_at[0]), int(b_at[0]) + width - 1) if len(a_at) else None
 
@@ -225,7 +283,7 @@ def _compared(docs: DataFrame, pairs: DataFrame, width: int, similarity: float)
         for short, column in (("words", "words"), ("left", "left_end"))
     ]
     both = _stretches(docs, pairs).groupBy("first_doc", "other_doc").agg(*side)
-    return map_batches(both, compare, "first_doc long, other_doc long, first_word long, other_word long, n_words long")
+    return map_batches(both, compare, LINKS)
 
 
 def _copies(docs: DataFrame) -> DataFrame:
@@ -245,45 +303,50 @@ def _pairs(matches: DataFrame) -> DataFrame:
     )
 
 
+def _in_several(rows: DataFrame, key: str, column: str = "doc_id") -> DataFrame:
+    """The values of ``key`` that occur with more than one value of ``column``."""
+    return rows.groupBy(key).agg(F.min(column).alias("low"), F.max(column).alias("high")).where("low < high").select(key)
+
+
 def passage_links(docs: DataFrame, words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs of documents that share a passage of at least ``words`` words, and where it lies in each.
 
-    Of documents that share one passage, each is linked to the first, so the
-    links connect all of them without listing every pair.  Documents with a key
-    in common that these links leave apart are all compared with each other.
+    Of documents that share one passage, each is linked to the first or to one
+    linked to it, so the links connect all of them without listing every pair.
     """
     width = words - SHINGLE + 1
-    prints = written(_fingerprints(docs, width), "passage-fingerprints")
     copies = written(_copies(docs), "passage-copies")
-    whole = prints.select("doc_id", "n_words").distinct().join(copies, "doc_id")
     zero = F.lit(0).cast("long")
+    whole = docs.select("doc_id", "text").join(copies, "doc_id").withColumn("n_words", word_count()).where(F.col("n_words") >= words)
     whole = whole.select("first_doc", F.col("doc_id").alias("other_doc"), zero.alias("first_word"), zero.alias("other_word"), "n_words")
 
-    own = prints.drop("n_words").join(copies, "doc_id", "left_anti")
-    near = _from_known(docs, _in_other_texts(own), lambda t, r, k: (tokens_around(t, r, k, 2 * width),), "doc_id long, token long")
-    known = written(_in_other_texts(written(near, "passage-tokens")), "shared-tokens")
-    schema = "doc_id long, key long, left_end long, right_end long, dense boolean"
-    stretches = written(_from_known(docs, known, lambda t, r, k: shared_stretches(t, r, k, width, similarity), schema), "shared-stretches")
-
-    place = F.struct("doc_id", "left_end", "right_end")
-    firsts = stretches.where("dense").groupBy("key").agg(F.min(place).alias("first"))
-    to_first = stretches.join(firsts, "key").where("doc_id <> first.doc_id").select(F.least("first", place).alias("a"), F.greatest("first", place).alias("b"))
-    to_first = to_first.select("a.*", "b.*").toDF(*(f"{side}_{c}" for side in ("first", "other") for c in ("doc", "left", "right")))
-    links = written(_compared(docs, written(_pairs(to_first), "passage-pairs"), width, similarity), "first-links")
-
-    classes = components(links.select(F.col("first_doc").alias("node"), F.col("other_doc").alias("other")))
-    placed = stretches.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("dense").alias("any"))
-    placed = written(placed.join(apart.where("low < high AND any").select("key"), "key"), "stretches-apart")
-    one, other = (
-        placed.toDF("key", *(f"{side}_{c}" for c in ("doc", "left", "right", "dense", "component"))) for side in ("first", "other")
-    )
-    rest = one.join(other, "key").where(
-        "first_doc < other_doc AND first_component <> other_component AND (first_dense OR other_dense)"
-    )
-    more = _compared(docs, written(_pairs(rest), "pairs-apart"), width, similarity)
-    return links.unionByName(more).unionByName(whole)
+    windows = written(_windows(docs, width), "windows").join(copies, "doc_id", "left_anti")
+    known = windows.join(_in_several(windows, "hash"), "hash").groupBy("doc_id").agg(F.collect_list("hash").alias("known"))
+    found = written(_signatures(docs, written(known, "known-windows"), width), "signatures")
+    members = written(found.join(_in_several(found, "key"), "key").withColumn("component", F.col("doc_id")), "signature-groups")
+
+    links, firsts_of_key = [written(whole, "copy-links")], 1
+    left, right = F.greatest(F.col("first") - width, F.lit(0)), F.col("last") + 2 * width
+    place = F.struct("doc_id", left.alias("left_end"), right.alias("right_end"), "component")
+    while not members.isEmpty():
+        share = F.pmod(F.xxhash64("doc_id"), F.lit(firsts_of_key))
+        firsts = written(members.groupBy("key", share.alias("share")).agg(F.min(place).alias("leader")).drop("share"), "first-texts")
+        to_first = members.join(firsts, "key").where("component <> leader.component")
+        to_first = to_first.select(F.least("leader", place).alias("a"), F.greatest("leader", place).alias("b")).select("a.*", "b.*")
+        to_first = to_first.toDF(*(f"{side}_{c}" for side in ("first", "other") for c in ("doc", "left", "right", "component")))
+        links.append(written(_compared(docs, written(_pairs(to_first), "passage-pairs"), width, similarity), "first-links"))
+
+        joined = reduce(DataFrame.unionByName, links[1:]).select(F.col("first_doc").alias("node"), F.col("other_doc").alias("other"))
+        classes = components(joined).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "class")
+        done = firsts.select("key", F.col("leader.doc_id").alias("doc_id"))
+        placed = members.join(classes, "doc_id", "left").withColumn("component", F.coalesce("class", "doc_id")).drop("class")
+        placed = written(placed.join(done, ["key", "doc_id"], "left_anti"), "texts-left")
+        members = written(placed.join(_in_several(placed, "key", "component"), "key"), "signature-groups")
+        if firsts_of_key == 1:
+            placed = written(_in_dense_stretches(docs, members, width, 2 * similarity / (1 + similarity)), "texts-left")
+            members = written(placed.join(_in_several(placed, "key", "component"), "key"), "signature-groups")
+        firsts_of_key *= MORE_FIRSTS
+    return reduce(DataFrame.unionByName, links)
 
 
 def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS, similarity: float = SIMILARITY) -> DataFrame:

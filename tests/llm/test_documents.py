@@ -218,11 +218,10 @@ def test_mix_meets_targets(spark):
 
 
 def test_tokens_packed_and_stored_are_the_tokenizer_s(spark, odd_texts):
-    texts = [*odd_texts, "a  b\n c  d　 e's <|endoftext|>", *(prose(i, 10 + 97 * i) for i in range(40))]
+    texts = [*odd_texts, "a  b\n c  d　 e's <|endoftext|>", "x<|startoftext|>y <|endoftext|>  z<|startoftext|>", *(prose(i, 10 + 97 * i) for i in range(40))]
     docs = table(spark, texts)
     for name, end in (("word_bpe_49k.json", 1), ("byte_bpe_50k.json", 2)):
         tokenizer = Tokenizer.from_str(read_tokenizer(name))
-        tokenizer.encode_special_tokens = True
         ids = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, end], "<u4") for t in texts]
         if end == 1:
             pieces = packing.pack(docs, read_tokenizer(name), with_ids=True).collect()
@@ -348,3 +347,32 @@ def test_more_languages_than_a_byte_holds(spark):
     docs = table(spark, texts, lang=[f"l{i:03}" for i in range(150)])
     found = language.language_spans(docs, language.learn_languages(docs))
     assert {r.doc_id: r.lang_pred for r in found.collect()} == {i: f"l{i:03}" for i in range(150)}
+
+
+def tree_windows(hashes, width, left=0):
+    """The smallest of every ``width`` hashes in a row, told from a Cartesian tree built node by node."""
+    if len(hashes) < width:
+        return {}
+    at = min(range(len(hashes)), key=hashes.__getitem__)
+    own = {left + start: hashes[at] for start in range(max(0, at - width + 1), min(at, len(hashes) - width) + 1)}
+    return own | tree_windows(hashes[:at], width, left) | tree_windows(hashes[at + 1 :], width, left + at + 1)
+
+
+def test_compact_windows_are_nodes_of_the_cartesian_tree():
+    tokens = passages.tokens_of(prose(77, 400).encode())
+    single = passages.smallest_tokens(tokens, 1)
+    for function, low in enumerate(passages.smallest_tokens(tokens, 46).tolist()):
+        assert dict(enumerate(low)) == tree_windows(single[function].tolist(), 46)
+
+
+def test_passages_beside_a_repeated_line_are_found():
+    """One text has a line of 44 words twice, the other once; both have a nearly equal passage of 70 words."""
+    width = passages.PASSAGE_WORDS - passages.SHINGLE + 1
+    for seed in range(6):
+        line, passage = prose(seed, 44), prose(100 + seed, 70).split()
+        near = " ".join("other" if i == 35 else w for i, w in enumerate(passage))
+        one = " ".join([prose(200 + seed, 30), line, line, prose(300 + seed, 29), "before", *passage, "after", prose(400 + seed, 30)])
+        other = " ".join([line, prose(500 + seed, 29), "earlier", near, "later", prose(600 + seed, 30)])
+        places = passages.shared_passage(one.encode(), other.encode(), width, passages.SIMILARITY)
+        turned = passages.shared_passage(other.encode(), one.encode(), width, passages.SIMILARITY)
+        assert places == (148, 213, 74, 139) == (*turned[2:], *turned[:2])
