@@ -89,7 +89,7 @@ def signed_volume(daily: DataFrame) -> DataFrame:
     return daily.select("symbol", "date", ind.signed_volume().alias("signed_volume"))
 
 
-def all_indicators(daily: DataFrame, obv: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def all_indicators(daily: DataFrame, obv: Column | None = None, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Daily summary columns plus all five indicators, in one select over one window spec.
 
     Series that begin in the middle pass an ``obv`` that starts from an earlier

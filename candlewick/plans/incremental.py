@@ -28,13 +28,14 @@ they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.functions.indicators import MOVING_AVERAGE_PERIOD, running, signed_volume
+from candlewick.functions.indicators import MOVING_AVERAGE_PERIOD, running, series_window, signed_volume
 from candlewick.operators import daily as d
 from candlewick.operators import indicators as ind
 from candlewick.operators import instruments as ins
@@ -132,10 +133,10 @@ def read_progress(spark: SparkSession, target: str, mark: str = "watermark"):
     return store.read_table(spark, path).first()[mark]
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    """The last daily rows of every symbol; ``age`` is 1 for the newest."""
+def newest(rows: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
+    """The last ``count`` daily rows of every symbol; ``age`` is 1 for the newest."""
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
-    return rows.select(*RECENT_COLUMNS, age.alias("age")).where(F.col("age") <= RECENT_ROWS)
+    return rows.select(*RECENT_COLUMNS, age.alias("age")).where(F.col("age") <= count)
 
 
 def _result_tables(wide: DataFrame) -> dict[str, DataFrame]:
@@ -152,10 +153,12 @@ def initial_run(spark: SparkSession, raw: DataFrame, registry: DataFrame, target
     extend_bar_store(spark, raw, f"{target}/{BARS}", until)
     bars = read_bar_store(spark, f"{target}/{BARS}")
     stored_registry = store.read_table(spark, f"{target}/{REGISTRY_TABLE}")
-    wide = cut_lineage(ind.all_indicators(d.daily_summary(ins.listed_bars(bars, stored_registry))))
-    for table, df in _result_tables(wide).items():
-        store.replace_history(df, f"{target}/{table}")
-    store.replace_table(_newest(wide).drop("age"), f"{target}/{RECENT}", bucketed=True)
+    # The wide rows are computed and gathered once; the other tables are narrow reads of them.
+    store.replace_history(ind.all_indicators(d.daily_summary(ins.listed_bars(bars, stored_registry))), f"{target}/{INDICATORS}")
+    wide = stored_indicators(spark, target)
+    for table in RESULT_TABLES:
+        store.replace_history(result_projection(wide, table), f"{target}/{table}", gathered=True)
+    store.replace_table(newest(wide).drop("age"), f"{target}/{RECENT}", bucketed=True)
     mark = bars.agg(F.max("received_at")).first()[0]
     write_progress(spark, target, mark, list_date, stored_registry.agg(F.max("id")).first()[0])
 
@@ -193,9 +196,15 @@ def _days_to_compute(spark: SparkSession, target: str, new: DataFrame) -> DataFr
     return cut_lineage(d.ohlcv(d.timed_bars(needed), ["symbol", "date"]))
 
 
-def _recompute(spark: SparkSession, target: str, days: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Wide rows from each symbol's first day in ``days`` on, and the rows before it that they build on."""
-    recent = store.read_table(spark, f"{target}/{RECENT}")
+def recompute(days: DataFrame, recent: DataFrame, history_of: Callable[[DataFrame], DataFrame],
+              with_indicators: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Rows from each symbol's first day in ``days`` on, and the rows before it that they build on.
+
+    They are wide rows, or daily ones without the indicators.  ``recent`` holds the last stored rows of every symbol, and ``history_of``
+    gives all stored rows of at least the symbols in the frame it is called with.
+    Of the rows, those whose daily values are new or may have moved are
+    ``changed``, and those of symbols with stored rows from that day on ``late``.
+    """
     last = recent.groupBy("symbol").agg(F.max("date").alias("last"))
     starts = cut_lineage(
         days.groupBy("symbol").agg(F.min("date").alias("start")).join(last, "symbol", "left")
@@ -203,23 +212,24 @@ def _recompute(spark: SparkSession, target: str, days: DataFrame) -> tuple[DataF
     )
     # Only symbols with a day before their newest one need their stored history.
     late = starts.where("late")
-    history = store.read_buckets(
-        spark, f"{target}/{INDICATORS}", late.select(store.bucket_of("symbol").alias(store.BUCKET))
-    ).join(late, "symbol")
+    history = history_of(late).join(late, "symbol")
     earlier = recent.join(starts.where("NOT late"), "symbol").select(*RECENT_COLUMNS).unionByName(
         history.where("date < start").select(*RECENT_COLUMNS)
     )
-    before = cut_lineage(_newest(earlier))
+    before = cut_lineage(newest(earlier, RECENT_ROWS if with_indicators else 1))
     later = history.where("date >= start").join(days, ["symbol", "date"], "left_anti")
     bar = ["symbol", "date", "open", "high", "low", "close", "volume"]
     # The row before the first new one carries the running volume; those before it add nothing.
     carried = F.when(F.col("age") == 1, F.col("obv")).otherwise(F.lit(0.0))
     series = before.select(*bar, carried.alias("carried")).unionByName(
-        later.select(*bar).unionByName(days.select(*bar)), allowMissingColumns=True
+        later.select(*bar).unionByName(days.select(*bar, F.lit(True).alias("new")), allowMissingColumns=True), allowMissingColumns=True
     )
+    # A new row moves the previous close of the row after it.
+    changed = F.coalesce("new", F.lag("new").over(series_window()), F.lit(False)).alias("changed")
     obv = F.sum(F.coalesce("carried", signed_volume(), F.lit(0.0))).over(running())
-    wide = ind.all_indicators(d.with_changes(series), obv, keep=["carried"]).where(F.col("carried").isNull())
-    return cut_lineage(store.with_parts(wide.drop("carried"))), before
+    daily, keep = d.with_changes(series), ["carried", changed]
+    rows = ind.all_indicators(daily, obv, keep) if with_indicators else daily.select(*d.DAILY_COLUMNS, *keep)
+    return rows.where(F.col("carried").isNull()).drop("carried").join(starts.select("symbol", "late"), "symbol"), before
 
 
 def refresh(spark: SparkSession, raw: DataFrame, target: str, lists: DataFrame | None = None) -> int:
@@ -236,17 +246,22 @@ def refresh(spark: SparkSession, raw: DataFrame, target: str, lists: DataFrame |
     applied, mark = new.agg(F.count(F.lit(1)), F.max("received_at")).first()
     days = _days_to_compute(spark, target, new)
     if not days.isEmpty():
-        wide, before = _recompute(spark, target, days)
+        def history_of(symbols: DataFrame) -> DataFrame:
+            return store.read_buckets(spark, f"{target}/{INDICATORS}", symbols.select(store.bucket_of("symbol").alias(store.BUCKET)))
+
+        wide, before = recompute(days, store.read_table(spark, f"{target}/{RECENT}"), history_of)
+        wide = cut_lineage(store.with_parts(wide))
         changed = wide.groupBy("symbol").agg(F.min("date").alias("start"))
         stored = store.read_table(spark, f"{target}/{INDICATORS}").where(store.in_parts_of(wide)).join(changed, "symbol", "left")
         kept = stored.where(F.col("start").isNull() | (F.col("date") < F.col("start")))
-        parts = cut_lineage(kept.select(*ind.ALL_INDICATOR_COLUMNS).unionByName(wide.select(*ind.ALL_INDICATOR_COLUMNS)))
+        parts = kept.select(*ind.ALL_INDICATOR_COLUMNS).unionByName(wide.select(*ind.ALL_INDICATOR_COLUMNS))
+        parts = cut_lineage(store.gather_parts(parts))
         for table, df in _result_tables(parts).items():
-            store.replace_safely(store.with_parts(df), f"{target}/{table}")
+            store.replace_safely(store.with_parts(df), f"{target}/{table}", gathered=True)
         buckets = wide.select(store.BUCKET)
         others = store.read_buckets(spark, f"{target}/{RECENT}", buckets).join(changed, "symbol", "left_anti")
-        newest = _newest(before.select(*RECENT_COLUMNS).unionByName(wide.select(*RECENT_COLUMNS))).drop("age")
-        store.replace_buckets(others.select(*RECENT_COLUMNS).unionByName(newest), f"{target}/{RECENT}")
+        last = newest(before.select(*RECENT_COLUMNS).unionByName(wide.select(*RECENT_COLUMNS))).drop("age")
+        store.replace_buckets(others.select(*RECENT_COLUMNS).unionByName(last), f"{target}/{RECENT}")
     last_id = store.read_table(spark, f"{target}/{REGISTRY_TABLE}").agg(F.max("id")).first()[0]
     write_progress(spark, target, mark or done, list_date, last_id)
     return applied
