@@ -277,11 +277,11 @@ def upsert_daily_summary(spark: SparkSession, path: str, recomputed: DataFrame)
     """Merge recomputed daily rows into a stored daily summary table keyed by (symbol, date).
 
     Rows whose values changed are replaced and new keys inserted; no stored
-    key is deleted.  Only buckets holding a changed or new key are rewritten.
+    key is deleted.  Only years and buckets holding a changed or new key are rewritten.
     Returns the changed and new rows.
     """
     store.open_for_update(spark, path)
-    stored = store.read_table(spark, path).drop(store.BUCKET).withColumn("_stored", F.lit(True))
+    stored = store.read_table(spark, path).select(*d.DAILY_COLUMNS, F.lit(True).alias("_stored"))
     value_cols = [c for c in d.DAILY_COLUMNS if c not in ("symbol", "date")]
     joined = recomputed.alias("n").join(stored.alias("o"), ["symbol", "date"], "left")
     same = F.lit(True)
@@ -293,7 +293,7 @@ def upsert_daily_summary(spark: SparkSession, path: str, recomputed: DataFrame)
     )
     if changed.isEmpty():
         return changed
-    buckets = changed.select(store.bucket_of("symbol").alias(store.BUCKET)).distinct()
-    kept = store.read_buckets(spark, path, buckets).join(changed.select("symbol", "date"), ["symbol", "date"], "left_anti")
-    store.replace_buckets(kept.select(*d.DAILY_COLUMNS).unionByName(changed.select(*d.DAILY_COLUMNS)), path)
+    touched = store.read_table(spark, path).where(store.in_parts_of(store.with_parts(changed)))
+    kept = touched.join(changed.select("symbol", "date"), ["symbol", "date"], "left_anti")
+    store.replace_safely(store.with_parts(kept.select(*d.DAILY_COLUMNS).unionByName(changed.select(*d.DAILY_COLUMNS))), path)
     return changed

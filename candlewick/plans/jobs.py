@@ -429,6 +429,6 @@ def daily_summary_upsert(spark: SparkSession, tables: str, cut=None, target: str
     cut = _cut(spark, tables, cut)
     raw = raw_lines(spark, tables)
     early = d.daily_summary(parse_minute_bars(inc.received_between(raw, until=cut)))
-    store.replace_table(early, target, bucketed=True)
+    store.replace_history(early, target)
     inc.upsert_daily_summary(spark, target, d.daily_summary(parse_minute_bars(raw)))
     return store.read_table(spark, target).select(*d.DAILY_COLUMNS)
