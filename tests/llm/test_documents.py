@@ -25,7 +25,7 @@ from candlewick.llm import (
     surrogates,
     token_files,
 )
-from candlewick.llm.tokens import read_tokenizer
+from candlewick.llm.tokens import Encoder, read_tokenizer
 from candlewick.session import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, digest string, size long, hash long"
@@ -306,6 +306,17 @@ def test_words_at_every_place_are_learned(spark):
     assert row.mean_log_likelihood > -np.log(8)
 
 
+def test_plain_words_are_encoded_by_the_model_alone():
+    """Every Latin letter and sign around a word; only words with other characters need the whole tokenizer."""
+    definition = read_tokenizer("word_bpe_49k.json")
+    encoder, tokenizer = Encoder(definition), Tokenizer.from_str(definition)
+    assert encoder._learn_plain(["Über,", "naïve", "it's", "x1", "(a)", "..."]) == ["it's", "x1", "(a)"]
+    signs = [chr(i) for i in range(1, 0x180)]
+    texts = [*(f"{c}Ab{c} \n b{c}.{c}" for c in signs), "".join(signs), "e\u0301 \u0301e", "a\x1cb \x1d c"]
+    ids = [np.array([*tokenizer.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes() for t in texts]
+    assert encoder.encode([t.encode() for t in texts], 1) == ids
+
+
 def test_quick_test_lets_every_entity_pass():
     """All entities below are made up for the test."""
     for text in ("The server is 8.8.8.8", "key " + "a1b2c3d4" * 4, "key " + "ABCDEFAB" * 4, "a@b.org", "Dr. Stone", "Mary Stone"):
