@@ -30,6 +30,7 @@ TRAIN_EVERY = 8
 ROUNDS = 2
 AVERAGED_AT_ONCE = 16
 STEP_TOKENS = 256
+SCORED_AT_ONCE = 1 << 14  # words, few enough for a processor's cache
 SHAPES = [(VOCABULARY + 1, WIDTH), (len(SIDES), WIDTH), (WIDTH, GROUPS), (GROUPS, WIDTH, GROUPS), (GROUPS,), (GROUPS, GROUPS)]
 
 Weights = list[np.ndarray]
@@ -76,8 +77,11 @@ def _hidden(weights: Weights, around: np.ndarray) -> np.ndarray:
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    e = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return e / e.sum(axis=1, keepdims=True)
+    """Softmax of every row; rows are laid out as columns, over which numpy reduces several times faster."""
+    e = np.ascontiguousarray(logits.T)
+    e = np.exp(e - e.max(axis=0))
+    e /= e.sum(axis=0)
+    return e.T
 
 
 def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -89,8 +93,8 @@ def _by_group(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def log_probabilities(weights: Weights, target: np.ndarray, around: np.ndarray) -> np.ndarray:
     """Log-probability of each word given the words around it."""
     out = np.zeros(len(target))
-    for start in range(0, len(target), 1 << 16):
-        part = slice(start, start + (1 << 16))
+    for start in range(0, len(target), SCORED_AT_ONCE):
+        part = slice(start, start + SCORED_AT_ONCE)
         hidden = _hidden(weights, around[part])
         groups, places = np.divmod(target[part], GROUPS)
         found = np.log(_softmax(hidden @ weights[2] + weights[4])[np.arange(len(groups)), groups] + 1e-12)
@@ -102,30 +106,46 @@ def log_probabilities(weights: Weights, target: np.ndarray, around: np.ndarray)
 
 
 def train(weights: Weights, target: np.ndarray, around: np.ndarray, squares: Weights, rate: float = 0.05) -> None:
-    """One pass of AdaGrad over the given words, in place."""
+    """One pass of AdaGrad over the given words, in place.
+
+    The words of a step are lined up by group, so that one product serves all groups.
+    """
     for start in range(0, len(target), STEP_TOKENS):
         words, near = target[start : start + STEP_TOKENS], around[start : start + STEP_TOKENS]
-        n = len(words)
-        hidden = _hidden(weights, near)
-        groups, places = np.divmod(words, GROUPS)
-        slopes = [np.zeros_like(w) for w in weights]
+        order = np.argsort(words)
+        near, (groups, places) = near[order], np.divmod(words[order], GROUPS)
+        every, sizes = np.arange(len(words)), np.bincount(groups, minlength=GROUPS)
+        line = groups, every - (np.cumsum(sizes) - sizes)[groups]
+
+        context = weights[0][near]
+        hidden = np.tanh(np.einsum("nsw,sw->nw", context, weights[1]))
         error = _softmax(hidden @ weights[2] + weights[4])
-        error[np.arange(n), groups] -= 1
-        slopes[2], slopes[4] = hidden.T @ error, error.sum(axis=0)
-        back = error @ weights[2].T
-        for g, rows in _by_group(groups):
-            error = _softmax(hidden[rows] @ weights[3][g] + weights[5][g])
-            error[np.arange(len(rows)), places[rows]] -= 1
-            slopes[3][g], slopes[5][g] = hidden[rows].T @ error, error.sum(axis=0)
-            back[rows] += error @ weights[3][g].T
+        error[every, groups] -= 1
+        lined_up = np.zeros((GROUPS, sizes.max(), WIDTH), np.float32)
+        lined_up[line] = hidden
+        inside = _softmax((lined_up @ weights[3])[line] + weights[5][groups])
+        inside[every, places] -= 1
+        errors = np.zeros((*lined_up.shape[:2], GROUPS), np.float32)
+        errors[line] = inside
+
+        back = error @ weights[2].T + (errors @ weights[3].transpose(0, 2, 1))[line]
         back *= 1 - hidden**2
-        for i in range(len(SIDES)):
-            slopes[1][i] = (back * weights[0][near[:, i]]).sum(axis=0)
-            np.add.at(slopes[0], near[:, i], back * weights[1][i])
+        cells = near[..., None] * WIDTH + np.arange(WIDTH)
+        moved = np.bincount(cells.ravel(), (back[:, None] * weights[1]).ravel(), weights[0].size)
+        slopes = [
+            moved.astype(np.float32).reshape(weights[0].shape),
+            np.einsum("nw,nsw->sw", back, context),
+            hidden.T @ error,
+            lined_up.transpose(0, 2, 1) @ errors,
+            error.sum(axis=0),
+            errors.sum(axis=1),
+        ]
         for weight, slope, square in zip(weights, slopes, squares):
-            slope /= n
+            slope /= len(words)
             square += slope * slope
-            weight -= rate * slope / (np.sqrt(square) + 1e-6)
+            slope *= rate
+            slope /= np.sqrt(square) + 1e-6
+            weight -= slope
 
 
 def _average(parts: DataFrame) -> Weights | None:

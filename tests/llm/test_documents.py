@@ -306,6 +306,32 @@ def test_words_at_every_place_are_learned(spark):
     assert row.mean_log_likelihood > -np.log(8)
 
 
+def test_training_follows_the_slope_of_the_likelihood():
+    """One step against the same step worked out word by word."""
+    draw = np.random.default_rng(5)
+    target, around = draw.integers(pseudo_likelihood.VOCABULARY, size=40) // 7, draw.integers(pseudo_likelihood.EDGE + 1, size=(40, 4))
+    weights = [w.astype(np.float64) for w in pseudo_likelihood.first_weights()]
+    slopes = [np.zeros_like(w) for w in weights]
+    for word, near in zip(target, around):
+        group, place = divmod(word, pseudo_likelihood.GROUPS)
+        hidden = np.tanh((weights[0][near] * weights[1]).sum(axis=0))
+        chances = [np.exp(hidden @ weights[2] + weights[4]), np.exp(hidden @ weights[3][group] + weights[5][group])]
+        first, second = (c / c.sum() - (np.arange(len(c)) == at) for c, at in zip(chances, (group, place)))
+        back = (weights[2] @ first + weights[3][group] @ second) * (1 - hidden**2)
+        for side, other in enumerate(near):
+            slopes[0][other] += back * weights[1][side]
+            slopes[1][side] += back * weights[0][other]
+        for at, more in ((2, np.outer(hidden, first)), (4, first)):
+            slopes[at] += more
+        slopes[3][group] += np.outer(hidden, second)
+        slopes[5][group] += second
+    expected = [w - 0.05 * s / 40 / np.sqrt(1 + (s / 40) ** 2) for w, s in zip(weights, slopes)]
+    found = pseudo_likelihood.first_weights()
+    pseudo_likelihood.train(found, target, around, [np.ones_like(w) for w in found])
+    for one, other in zip(found, expected):
+        np.testing.assert_allclose(one, other, atol=1e-6)
+
+
 def test_plain_words_are_encoded_by_the_model_alone():
     """Every Latin letter and sign around a word; only words with other characters need the whole tokenizer."""
     definition = read_tokenizer("word_bpe_49k.json")
