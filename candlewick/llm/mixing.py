@@ -97,10 +97,27 @@ def mix_sources(
     drawn is taken when that brings the source nearer its target.  Repeated rows
     are separate documents.  An empty table gives an empty result.
     """
+    return _drawn(docs, weights, share, repeats, quality, seed).select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * (F.col("epochs") + F.col("extra").cast("long"))).alias("taken"),
+    )
+
+
+def draw_key(quality: Column | None = None, seed: int = 7) -> Column:
+    """The exponential key of a document, by its doc_id and weight; the smallest keys of a source are drawn first."""
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    quality = text_weight() if quality is None else quality
+    return -F.log(uniform) / (text_weight() if quality is None else quality)
+
+
+def _drawn(
+    docs: DataFrame, weights: tuple[float, ...], share: float, repeats: float, quality: Column | None, seed: int
+) -> DataFrame:
+    """Size and key of every document, the whole ``epochs`` of its source, and whether it is drawn once more (``extra``)."""
     rows = written(
-        docs.select("doc_id", "source", word_count().alias("size"), (-F.log(uniform) / quality).alias("key")).withColumn(
+        docs.select("doc_id", "source", word_count().alias("size"), draw_key(quality, seed).alias("key")).withColumn(
             "slice", F.floor((1 - F.exp(-F.col("key"))) * SLICES).cast("int")
         ),
         "mix-sizes",
@@ -125,21 +142,32 @@ def mix_sources(
     drawn_before = F.coalesce(F.sum("size").over(in_order), F.lit(0))
     whole = placed.where(~cut).withColumn("extra", (F.col("budget") >= F.col("slice_size")) & (F.col("budget") > 0))
     partly = placed.where(cut).withColumn("extra", drawn_before + F.col("size") / 2 <= F.col("budget"))
-    return whole.unionByName(partly).select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (F.col("size") * (F.col("epochs") + F.col("extra").cast("long"))).alias("taken"),
-    )
+    return whole.unionByName(partly)
 
 
-def repeat_by_mix(docs: DataFrame, **options) -> DataFrame:
+def repeat_by_mix(
+    docs: DataFrame,
+    weights: tuple[float, ...] = (3, 1, 2),
+    share: float = 1.5,
+    repeats: float = 2,
+    quality: Column | None = None,
+    seed: int = 7,
+) -> DataFrame:
     """Every row of ``docs`` as often as :func:`mix_sources` uses it, with all its columns.
 
-    doc_id must name one row; rows without one are left out.
+    A source draws its documents in order of their keys, so the last one drawn
+    tells which of the others are.  That is one row per source, and the texts
+    stay where they are.  Rows without a doc_id are left out; rows that share
+    doc_id, source and key are drawn together.
     """
-    used = mix_sources(docs, **options).where("taken > 0")
-    times = written(used.groupBy("doc_id").agg(F.max(F.expr("taken div size")).alias("times")), "mix-times")
-    uses = times.select("doc_id", F.explode(F.sequence(F.lit(1), "times"))).select("doc_id")
-    return docs.join(uses, "doc_id").select(docs.columns)
+    drawn = _drawn(docs, weights, share, repeats, quality, seed).where("size > 0")
+    place = F.when(F.col("extra"), F.struct("key", "doc_id"))
+    cuts = written(drawn.groupBy("same").agg(F.max("epochs").alias("epochs"), F.max(place).alias("last")), "mix-cuts")
+    rows = docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(WORD)).select(
+        F.struct(*docs.columns).alias("row"),
+        F.struct("source").alias("same"),
+        F.struct(draw_key(quality, seed).alias("key"), "doc_id").alias("place"),
+    )
+    times = F.col("epochs") + F.coalesce(F.col("place") <= F.col("last"), F.lit(False)).cast("long")
+    uses = F.explode(F.array_repeat(F.lit(0), times.cast("int")))
+    return rows.join(cuts, "same").select("row", uses).select("row.*")

@@ -51,3 +51,22 @@ def test_mix_repeats_rows_whatever_their_columns_are_called(spark, tables):
     used = {r.doc_id: r.taken // r.size for r in mixing.mix_sources(docs).where("taken > 0").collect()}
     counts = {r.doc_id: r.n for r in mixing.repeat_by_mix(docs).groupBy("doc_id", "times").agg(F.count("*").alias("n")).collect()}
     assert counts == used
+
+
+def test_mix_leaves_texts_where_they_are(spark):
+    """Texts too large to be sent to every task; sources that are used once, twice and in part, and one without a name."""
+    docs = spark.range(3000).selectExpr(
+        "id AS doc_id", "repeat(concat('w', id, ' '), 10 + id % 90) AS text", "element_at(array('a', 'b', 'c', null), int(1 + id % 4)) AS source"
+    )
+    docs.write.parquet(path := scratch_path(spark, "texts"))
+    docs = spark.read.parquet(path)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        repeated = mixing.repeat_by_mix(docs)
+        plan = repeated._jdf.queryExecution().executedPlan().toString()
+        counts = {r.doc_id: r["count"] for r in repeated.groupBy("doc_id").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert counts == {r.doc_id: r.taken // r.size for r in mixing.mix_sources(docs).where("taken > 0").collect()}
