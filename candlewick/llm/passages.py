@@ -24,7 +24,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.common import map_batches, text_rows, words_of, written
@@ -101,13 +101,19 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
 
 
 def signatures(tokens: np.ndarray, known: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Signatures of the passages that have a known window, each with the first and last place where one begins."""
+    """Signatures of the passages that have a known window, each with the first and last place where one begins.
+
+    A signature that includes one of the first functions is left out where that
+    function's window is not known, since no other text can have it.
+    """
     low = smallest_tokens(tokens, width)
-    at = np.flatnonzero(np.isin(low[:SIDE], known).any(axis=0))
-    low = low[:, at]
+    hits = np.isin(low[:SIDE], known)
     keys, places = [], []
-    for number, (a, b, c) in enumerate(THREES):
-        key = ((low[a] * BASE + low[b]) * BASE + low[c]) * BASE + np.uint64(number)
+    for number, three in enumerate(THREES):
+        first_functions = [function for function in three if function < SIDE]
+        at = np.flatnonzero(hits[first_functions].all(axis=0) if first_functions else hits.any(axis=0))
+        a, b, c = low[three][:, at]
+        key = ((a * BASE + b) * BASE + c) * BASE + np.uint64(number)
         edge = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
         keys.append(key[edge])
         places.append(np.stack([at[edge], at[np.r_[edge[1:], len(key)][: len(edge)] - 1]]))
@@ -225,7 +231,9 @@ def shared_passage(one: bytes, other: bytes, width: int, similarity: float) -> t
     text is tried; where none is similar enough, a verbatim repeat of ``width``
     tokens still counts.
     """
-    a, b = (run_hashes(word_hashes(words_of(text)), SHINGLE) for text in (one, other))
+    both = [run_hashes(word_hashes(words_of(text)), SHINGLE) for text in (one, other)]
+    numbers = np.unique(np.concatenate(both), return_inverse=True)[1]  # small ones are looked up faster than hashes
+    a, b = np.split(numbers, [len(both[0])])
     if min(np.isin(a, b).sum(), np.isin(b, a).sum()) < 2 * similarity / (1 + similarity) * width:
         return None
     found = list(_similar_stretches(a, b, width, similarity))
@@ -233,7 +241,7 @@ def shared_passage(one: bytes, other: bytes, width: int, similarity: float) -> t
         found = [(*ends[2:], *ends[:2]) for ends in _similar_stretches(b, a, width, similarity)]
     if found:
         return max(found, key=lambda ends: min(ends[1] - ends[0], ends[3] - ends[2]))
-    _, a_at, b_at = np.intersect1d(*(run_hashes(tokens, width) for tokens in (a, b)), return_indices=True)
+    _, a_at, b_at = np.intersect1d(*(run_hashes(tokens, width) for tokens in both), return_indices=True)
     return (int(a_at[0]), int(a_at[0]) + width - 1, int(b_at[0]), int(b_at[0]) + width - 1) if len(a_at) else None
 
 
@@ -303,6 +311,26 @@ def _pairs(matches: DataFrame) -> DataFrame:
     )
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs with more than one doc_id; every row is moved once."""
+    same = Window.partitionBy(key)
+    ends = rows.withColumn("low", F.min("doc_id").over(same)).withColumn("high", F.max("doc_id").over(same))
+    return ends.where("low < high").drop("low", "high")
+
+
+def _groups(found: DataFrame) -> DataFrame:
+    """``key, doc_id, first, last`` of shared signatures, those that the same texts have made one.
+
+    Texts with a long passage in common share hundreds of signatures, which all
+    ask for the same comparisons.
+    """
+    same, doc = Window.partitionBy("key"), F.xxhash64("doc_id")
+    texts = [F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1)), F.bit_xor(doc), F.bit_xor(F.xxhash64(doc, F.lit(1)))]
+    known_by = found.withColumns({f"texts_{i}": c.over(same) for i, c in enumerate(texts)}).where("texts_0 < texts_1")
+    group = F.xxhash64(*(f"texts_{i}" for i in range(len(texts)))).alias("key")
+    return known_by.groupBy(group, "doc_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
 def _in_several(rows: DataFrame, key: str, column: str = "doc_id") -> DataFrame:
     """The values of ``key`` that occur with more than one value of ``column``."""
     return rows.groupBy(key).agg(F.min(column).alias("low"), F.max(column).alias("high")).where("low < high").select(key)
@@ -320,12 +348,12 @@ def passage_links(docs: DataFrame, words: int = PASSAGE_WORDS, similarity: float
     whole = docs.select("doc_id", "text").join(copies, "doc_id").withColumn("n_words", word_count()).where(F.col("n_words") >= words)
     whole = whole.select("first_doc", F.col("doc_id").alias("other_doc"), zero.alias("first_word"), zero.alias("other_word"), "n_words")
 
-    windows = written(_windows(docs, width), "windows").join(copies, "doc_id", "left_anti")
-    known = windows.join(_in_several(windows, "hash"), "hash").groupBy("doc_id").agg(F.collect_list("hash").alias("known"))
-    found = written(_signatures(docs, written(known, "known-windows"), width), "signatures")
-    members = written(found.join(_in_several(found, "key"), "key").withColumn("component", F.col("doc_id")), "signature-groups")
+    windows = _shared(_windows(docs, width).join(copies, "doc_id", "left_anti"), "hash")
+    known = written(windows.groupBy("doc_id").agg(F.collect_list("hash").alias("known")), "known-windows")
+    groups = _groups(_signatures(docs, known, width))
+    members = written(groups.withColumn("component", F.col("doc_id")), "signature-groups")
 
-    links, firsts_of_key = [written(whole, "copy-links")], 1
+    links, firsts_of_key, classes = [written(whole, "copy-links")], 1, None
     left, right = F.greatest(F.col("first") - width, F.lit(0)), F.col("last") + 2 * width
     place = F.struct("doc_id", left.alias("left_end"), right.alias("right_end"), "component")
     while not members.isEmpty():
@@ -336,8 +364,9 @@ def passage_links(docs: DataFrame, words: int = PASSAGE_WORDS, similarity: float
         to_first = to_first.toDF(*(f"{side}_{c}" for side in ("first", "other") for c in ("doc", "left", "right", "component")))
         links.append(written(_compared(docs, written(_pairs(to_first), "passage-pairs"), width, similarity), "first-links"))
 
-        joined = reduce(DataFrame.unionByName, links[1:]).select(F.col("first_doc").alias("node"), F.col("other_doc").alias("other"))
-        classes = components(joined).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "class")
+        if classes is None or not links[-1].isEmpty():
+            joined = reduce(DataFrame.unionByName, links[1:]).select(F.col("first_doc").alias("node"), F.col("other_doc").alias("other"))
+            classes = written(components(joined).toDF("doc_id", "class"), "text-classes")
         done = firsts.select("key", F.col("leader.doc_id").alias("doc_id"))
         placed = members.join(classes, "doc_id", "left").withColumn("component", F.coalesce("class", "doc_id")).drop("class")
         placed = written(placed.join(done, ["key", "doc_id"], "left_anti"), "texts-left")

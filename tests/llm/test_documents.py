@@ -270,6 +270,31 @@ def test_passages_behind_a_common_line_are_found(spark):
     assert {i: rows[i] for i in (20, 41, 33, 58)} == {20: 20, 41: 20, 33: 33, 58: 33}
 
 
+def test_signatures_no_other_text_can_have_are_left_out():
+    """Two texts with a passage in common: all their common signatures stay, most others go."""
+    width, passage = 46, prose(1, 70)
+    one, other = (passages.tokens_of(f"{prose(i, 200)} {passage} {prose(i + 1, 200)}".encode()) for i in (10, 20))
+    windows = [np.unique(passages.smallest_tokens(t, width, passages.SIDE)) for t in (one, other)]
+    everything = [set(passages.signatures(t, w, width)[0].tolist()) for t, w in zip((one, other), windows)]
+    known = np.intersect1d(*windows)
+    some = [set(passages.signatures(t, known, width)[0].tolist()) for t in (one, other)]
+    assert some[0] & some[1] == everything[0] & everything[1]
+    low, base, expected = passages.smallest_tokens(one, width).T.tolist(), int(passages.BASE), set()
+    for place in low:
+        hits = [place[function] in set(known.tolist()) for function in range(passages.SIDE)]
+        for number, (a, b, c) in enumerate(passages.THREES):
+            if any(hits) and all(hits[function] for function in (a, b, c) if function < passages.SIDE):
+                expected.add((((place[a] * base + place[b]) * base + place[c]) * base + number) % (1 << 64))
+    assert {key % (1 << 64) for key in some[0]} == expected
+
+
+def test_texts_with_many_common_signatures_are_one_group(spark):
+    rows = [(key, doc, key, key + 1) for key in range(300) for doc in ((1, 2) if key % 2 else (1, 2, 3))] + [(900, 4, 0, 0)]
+    found = spark.createDataFrame(rows, "key long, doc_id long, first long, last long")
+    groups = passages._groups(found).collect()
+    assert sorted((r.doc_id, r.first, r["last"]) for r in groups) == [(1, 0, 299), (1, 1, 300), (2, 0, 299), (2, 1, 300), (3, 0, 299)]
+
+
 def test_near_copies_behind_unlike_versions_are_found(spark):
     """Many edited versions of one text; the last of each set are near copies of each other only."""
     texts = []
