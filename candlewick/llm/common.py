@@ -47,15 +47,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def once_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one of the rows that repeat both doc_id and text; only rows with a repeated doc_id are moved for it."""
-    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc_id")
-    repeated = written(ids, "repeated-ids")
-    same = docs["doc_id"].eqNullSafe(repeated["doc_id"])
-    firsts = docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(repeated, same, "left_anti").unionByName(firsts)
-
-
 def text_rows(batch: pa.RecordBatch, key: str = "doc_id", text: str = "text") -> Iterator[tuple[list, list]]:
     """Keys and UTF-8 texts (None for NULL) of a batch, a few hundred rows at a time."""
     for start in range(0, batch.num_rows, ROWS_AT_ONCE):

@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.common import once_each, written
+from candlewick.llm.common import written
 from candlewick.session import scratch_path
 
 INDEX_BUCKETS = 64
@@ -89,9 +89,17 @@ def drop_copies(docs: DataFrame, index: str) -> DataFrame:
     doc_id are judged by their own texts.  Columns may have any names, and an
     empty table gives no rows.
     """
-    gone = written(mark_copies(docs, index).where(~F.col("kept")).select("doc_id", "text_sha256").distinct(), "copies")
-    same_text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == gone["text_sha256"]
-    return once_each(docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]) & same_text, "left_anti"))
+    marks = mark_copies(docs, index).groupBy("doc_id", "text_sha256").agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    others = written(marks.where("NOT kept OR rows > 1"), "copies")
+    repeated = written(others.where("kept"), "repeated-rows")
+
+    def same(marked: DataFrame) -> Column:
+        text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+        return docs["doc_id"].eqNullSafe(marked["doc_id"]) & (text == marked["text_sha256"])
+
+    # A merge join moves every text once; a broadcast of the copies would grow with the corpus.
+    single = docs.join(others.hint("merge"), same(others), "left_anti")
+    return single.unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def new_index(spark: SparkSession) -> str:

@@ -46,6 +46,15 @@ def test_copies_go_by_text_where_ids_repeat(spark):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "c"), (1, "b"), (2, "a")]
 
 
+def test_texts_move_once_when_copies_are_dropped(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('text ', id % 300) AS text")
+    docs.write.parquet(path := scratch_path(spark, "texts"))
+    kept = digests.drop_copies(spark.read.parquet(path), digests.new_index(spark))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 1
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(100, 400))
+
+
 def test_mix_repeats_rows_whatever_their_columns_are_called(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet").dropDuplicates(["doc_id"])
     used = {r.doc_id: r.taken // r.size for r in mixing.mix_sources(docs).where("taken > 0").collect()}
